@@ -13,8 +13,9 @@ No window has to hold a whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def mark_duplicates(df: DataFrame, cols: list[str], order_col: str = "row_no") -> DataFrame:
@@ -34,3 +35,17 @@ def split_duplicates(df: DataFrame, cols: list[str], order_col: str = "row_no"):
     kept = marked.where(F.col("kept")).drop("kept")
     removed = marked.where(~F.col("kept")).drop("kept")
     return marked, kept, removed
+
+
+def row_key(cols: list[str], schema: T.StructType) -> Column:
+    """SHA-256 of a row's values, nulls included: a compact stand-in for the
+    whole row when copies must be found against stored history.  Doubles
+    get +0.0 so that -0.0 and 0.0 (equal values) share a key."""
+    types = {f.name: f.dataType for f in schema.fields}
+    parts = []
+    for c in cols:
+        v = F.col(c)
+        if isinstance(types.get(c), (T.DoubleType, T.FloatType)):
+            v = v + F.lit(0.0)
+        parts.append(v.alias(c))
+    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)

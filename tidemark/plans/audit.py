@@ -70,23 +70,25 @@ def standardize(spark: SparkSession, spec: TableSpec, kept: DataFrame,
     return x
 
 
-def issue_array(spec: TableSpec, order: dict[str, int]) -> Column:
-    """Every row check of a table as one array of issue structs."""
+def issue_array(spec: TableSpec, order: dict[str, int], only: set[str] | None = None) -> Column:
+    """Every row check of a table (or just the rules named in ``only``) as
+    one array of issue structs."""
     issues = []
-    for i, c in enumerate(spec.date_cols):
+    wanted = (lambda name: True) if only is None else (lambda name: name in only)
+    for i, c in enumerate(spec.date_cols if wanted("DATE") else ()):
         issues.append(_issue(
             "DATE", order["DATE"], i, "DATE_UNPARSED",
             is_unparsed(c, f"{c}_Parsed"),
             detail(f"{c} is not a date in any accepted layout: '", F.col(c), "'"),
             column=c))
-    if spec.entity_col:
+    if spec.entity_col and wanted("EQUIP"):
         e = spec.entity_col
         issues.append(_issue(
             "EQUIP", order["EQUIP"], 0, "EQUIP_UNKNOWN",
             F.col(e).isNotNull() & ~F.col(f"_{e}_known"),
             detail(f"{e} '", F.col(f"{e}_Canonical"), "' is not in the asset master"),
             column=e))
-    for rule in spec.rules():
+    for rule in [r for r in spec.rules() if wanted(r.name)]:
         issues.append(_issue(rule.name, order[rule.name], 0, rule.code,
                              rule.when(), rule.detail()))
     if not issues:

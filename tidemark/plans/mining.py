@@ -425,14 +425,18 @@ def _access_rules():
 SPECS = [
     TableSpec(SOURCES["equipment_events"], ("Event_Time",), "Equipment_Name",
               _events_derive, _events_prepare, _events_rules,
-              ("Status_Clean", "Event_Type_Clean", "Meter_Reading_Hours_AsRecorded")),
+              ("Status_Clean", "Event_Type_Clean", "Meter_Reading_Hours_AsRecorded"),
+              cross_rules={"R04": ("Equipment_Name_Canonical",
+                                   ("Event_ID", "Event_Time_Parsed",
+                                    "Equipment_Name_Canonical", "row_no"))}),
     TableSpec(SOURCES["delays_downtime"], ("Start_Time", "End_Time"), "Equipment_Name",
               _delays_derive, None, _delays_rules,
               ("Delay_Category_Clean", "Duration_Minutes")),
     TableSpec(SOURCES["operator_activities"], ("Activity_Start", "Activity_End"),
               "Equipment_Name", _activities_derive, _activities_prepare, _activities_rules,
               ("Activity_Type_Clean", "Operator_ID_Recovered", "_PII_Fields", "_Proxy_Fields"),
-              pii=ACTIVITY_PII, proxy=ACTIVITY_PROXY, pseudonymous=("Operator_ID",)),
+              pii=ACTIVITY_PII, proxy=ACTIVITY_PROXY, pseudonymous=("Operator_ID",),
+              cross_rules={"R12": ("Operator_Name", ("Operator_ID", "Operator_Name", "row_no"))}),
     TableSpec(SOURCES["shift_performance"], ("Shift_Date",), "Equipment_Name",
               _shifts_derive, None, _shifts_rules, ("Fuel_Used_Litres",)),
     TableSpec(SOURCES["safety_observations"], ("Observation_Date", "Closed_Date"),
@@ -452,7 +456,8 @@ SPECS = [
     TableSpec(SOURCES["access_control"], ("Event_Time",), None,
               _access_derive, _access_prepare, _access_rules,
               ("Direction_Clean", "Access_Result_Clean", "_PII_Fields", "_Proxy_Fields"),
-              pii=ACCESS_PII, proxy=ACCESS_PROXY, pseudonymous=("Employee_ID",)),
+              pii=ACCESS_PII, proxy=ACCESS_PROXY, pseudonymous=("Employee_ID",),
+              cross_rules={"R36": ("Employee_Name", ("Employee_ID", "Employee_Name", "row_no"))}),
 ]
 
 SPEC_BY_NAME = {s.source.name: s for s in SPECS}

@@ -14,7 +14,8 @@ from tidemark.functions.frames import union_all
 from tidemark.plans.audit import TableAudit, audit_table
 from tidemark.plans.mining import (CODES, MASTER_SCHEMA, MASTER_TABLE, RULE_ORDER, SPECS,
                                    SPEC_BY_NAME)
-from tidemark.sources.tables import check_schema, data_columns, load_table, table_path
+from tidemark.sources.tables import (check_schema, clean_loaded_values, data_columns, load_table,
+                                     table_path)
 
 EXCEPTION_LOG_COLUMNS = ("Sheet", "Record_ID", "row_no", "rule", "Code", "Issue", "Detail")
 
@@ -100,3 +101,27 @@ def duplicates_frame(run: MineAudit) -> DataFrame:
             "row_no", F.col("first_row_no").alias("kept_row_no"),
             F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json")))
     return union_all(parts)
+
+
+def audit_frame(spark: SparkSession, name: str, frame: DataFrame,
+                master: DataFrame | None = None) -> DataFrame:
+    """Exception log of one log given as a DataFrame instead of a folder.
+
+    ``frame`` must hold the log's declared columns and a ``row_no`` column
+    giving its source order (any increasing numbering will do).  Values are
+    cleaned exactly as at load (null tokens and NaN to null, declared types).
+    """
+    spec = SPEC_BY_NAME[name]
+    check_schema(frame, spec.source.schema, name)
+    if "row_no" not in frame.columns:
+        raise ValueError(f"{name}: a row_no column giving source order is needed")
+    if spec.entity_col and master is None:
+        raise ValueError(f"{name}: an alias master is needed")
+    if master is not None:
+        check_schema(master, MASTER_SCHEMA, MASTER_TABLE)
+    loaded = clean_loaded_values(
+        frame.select(*spec.source.columns, F.col("row_no").cast("bigint")), spec.source.schema)
+    audit = audit_table(spark, spec, loaded, master, RULE_ORDER)
+    log = audit.log.withColumn("Issue", F.try_element_at(code_descriptions(), F.col("Code")))
+    return (log.orderBy("Sheet", "Record_ID", "rule_ord", "row_no", "sub")
+            .select(*EXCEPTION_LOG_COLUMNS))

@@ -46,6 +46,10 @@ class TableSpec:
     proxy: tuple[str, ...] = ()
     sensitive: tuple[str, ...] = ()
     pseudonymous: tuple[str, ...] = ()
+    # Rules whose outcome for a row depends on other rows of the same
+    # group: rule name -> (group column, columns ``prepare`` and the rule
+    # read).  Appending rows re-evaluates such a rule for touched groups only.
+    cross_rules: dict = field(default_factory=dict)
     extra: dict = field(default_factory=dict)
 
     @property

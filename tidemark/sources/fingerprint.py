@@ -39,6 +39,37 @@ def file_digests(spark: SparkSession, root: str, tables: list[str],
     return union_all(parts)
 
 
+def _relative(root: str) -> F.Column:
+    base = _path_part(root)
+    return F.regexp_extract(F.col("path"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" +
+                            _escape(base.lstrip("/")) + r"/(.*)$", 1)
+
+
+def file_listing(spark: SparkSession, root: str, tables: list[str],
+                 suffix: str = ".parquet") -> DataFrame:
+    """One row per stored file: table, file_name, n_bytes, path.  File
+    contents are not read (the source prunes the unused content column)."""
+    parts = []
+    for t in tables:
+        files = (spark.read.format("binaryFile")
+                 .option("recursiveFileLookup", "true")
+                 .load(f"{root.rstrip('/')}/{t}{suffix}"))
+        parts.append(files.select(F.lit(t).alias("table"), _relative(root).alias("file_name"),
+                                  F.col("length").cast("bigint").alias("n_bytes"), "path"))
+    return union_all(parts)
+
+
+def file_digests_of(spark: SparkSession, root: str, paths: dict[str, list[str]]) -> DataFrame:
+    """Digests of the listed files only: table, file_name, n_bytes, sha256."""
+    parts = []
+    for t, files in paths.items():
+        df = spark.read.format("binaryFile").load(*files)
+        parts.append(df.select(F.lit(t).alias("table"), _relative(root).alias("file_name"),
+                               F.col("length").cast("bigint").alias("n_bytes"),
+                               F.sha2(F.col("content"), 256).alias("sha256")))
+    return union_all(parts)
+
+
 def _escape(text: str) -> str:
     import re
     return re.escape(text)
