@@ -37,7 +37,8 @@ from tidemark.operators.flags import attach_flags
 from tidemark.plans.audit import issue_array, standardize
 from tidemark.plans.lineage import (bundle_root, iso_utc, run_info_fields, run_info_row,
                                     with_rule_order, write_audit_bundle)
-from tidemark.plans.mining import MASTER_SCHEMA, MASTER_TABLE, RULE_ORDER, SPECS, SPEC_BY_NAME
+from tidemark.plans.mining import (MASTER_SCHEMA, MASTER_TABLE, RULE_ORDER, SPECS, SPEC_BY_NAME,
+                                   rules_version)
 from tidemark.plans.run import MineAudit, code_descriptions
 from tidemark.plans.spec import TableSpec
 from tidemark.sources.bundle import AuditBundle, BundleWriter, latest_run, new_run_id
@@ -76,6 +77,15 @@ def _new_files(spark: SparkSession, root: str, stored: DataFrame) -> dict[str, l
     return out
 
 
+def _stored_version(bundle: AuditBundle) -> str | None:
+    """Rule-set version the bundle was written with (None if unreadable)."""
+    info = bundle.run_info()
+    if info is None:
+        return None
+    row = info.where(F.col("Field") == "cleaning_version").first()
+    return row.Value if row else None
+
+
 def _load_new(spark: SparkSession, spec: TableSpec, paths: list[str], base: int) -> DataFrame:
     raw = spark.read.parquet(*paths)
     check_schema(raw, spec.source.schema, spec.source.name)
@@ -198,10 +208,12 @@ def incremental_audit(spark: SparkSession, root: str, out_root: str | None = Non
                       clock=None) -> str:
     """Update (or first create) the bundle of ``root``; returns the run folder."""
     out_root = out_root or bundle_root(spark, root)
-    last = latest_run(spark, out_root)
+    last = latest_run(spark, out_root, current_layout=True)
     if last is None:
         return write_audit_bundle(MineAudit(spark, root), out_root, clock)
     bundle = AuditBundle(spark, f"{out_root.rstrip('/')}/runs/{last}")
+    if _stored_version(bundle) != rules_version():
+        return write_audit_bundle(MineAudit(spark, root), out_root, clock)
     stored_fp = bundle.read("fingerprint").persist()
     try:
         new = _new_files(spark, root, stored_fp)

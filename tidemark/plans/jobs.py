@@ -23,8 +23,9 @@ from tidemark.operators.privacy import PrivacyPolicy, deidentify, policy_table
 from tidemark.operators.reviews import STATE_COLUMNS, apply_reviews
 from tidemark.operators.standardize import normalize_label, recode_exact
 from tidemark.plans.audit import log_view
-from tidemark.plans.lineage import (bundle_root, input_fingerprint, run_info_row,
-                                    write_audit_bundle)
+from tidemark.plans.incremental import incremental_audit
+from tidemark.plans.lineage import (RUN_INFO_FIELDS, bundle_root, input_fingerprint,
+                                    run_info_row, write_audit_bundle)
 from tidemark.plans.lineage import record_counts as lineage_record_counts
 from tidemark.plans.mining import COURSE_CODE_RECODE, LABELS, RULE_ORDER, SPEC_BY_NAME, SPECS
 from tidemark.plans.run import MineAudit, duplicates_frame
@@ -40,6 +41,29 @@ def rule_position(rule: F.Column) -> F.Column:
     return F.try_element_at(order, rule)
 
 
+# ------------------------------------------------------------------ bundle reuse
+#
+# Reports, triage and evidence jobs read the committed audit bundle of their
+# input instead of re-running nine audits each: the bundle is brought up to
+# date first (nothing to do when no input file changed, an incremental update
+# when files were added, a full audit otherwise), so a report never reads a
+# stale log.
+
+def current_bundle(spark: SparkSession, root: str) -> AuditBundle:
+    return AuditBundle(spark, incremental_audit(spark, root))
+
+
+def stored_log(spark: SparkSession, root: str) -> DataFrame:
+    """The up-to-date exception log with its ordering columns."""
+    log = current_bundle(spark, root).exception_log()
+    return log.select("*", rule_position(F.col("rule")).alias("rule_ord"),
+                      F.lit(0).alias("sub"))
+
+
+def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    return current_bundle(spark, root).read("record_counts")
+
+
 # ------------------------------------------------------------------ loading
 
 def load_table_set(spark: SparkSession, root: str) -> DataFrame:
@@ -288,43 +312,44 @@ def record_counts(spark: SparkSession, root: str) -> DataFrame:
     return lineage_record_counts(MineAudit.for_root(spark, root))
 
 
-def run_info(spark: SparkSession, root: str, clock=None) -> DataFrame:
-    """The one-row run lineage record for an audit of ``root``."""
-    run = MineAudit.for_root(spark, root)
-    return run_info_row(lineage_record_counts(run), run.log_with_order(),
-                        input_fingerprint(run), root, len(run.tables), clock)
+def run_info(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row run lineage record of the up-to-date audit of ``root``,
+    read back from the bundle's Field/Value rows."""
+    info = current_bundle(spark, root).read("run_info")
+    wide = info.groupBy().pivot("Field", list(RUN_INFO_FIELDS)).agg(F.first("Value"))
+    counts = ("total_sheets", "total_raw_records", "total_exceptions")
+    return wide.select(*[F.col(c).cast("bigint").alias(c) if c in counts else F.col(c)
+                         for c in RUN_INFO_FIELDS])
 
 
 # ---------------------------------------------------------------- reports
 
 def counts_by_code(spark: SparkSession, root: str) -> DataFrame:
-    return reports.counts_by_code(MineAudit.for_root(spark, root).log_with_order())
+    return reports.counts_by_code(stored_log(spark, root))
 
 
 def counts_by_table_and_code(spark: SparkSession, root: str) -> DataFrame:
-    return reports.counts_by_table_and_code(MineAudit.for_root(spark, root).log_with_order())
+    return reports.counts_by_table_and_code(stored_log(spark, root))
 
 
 def affected_records(spark: SparkSession, root: str) -> DataFrame:
-    return reports.affected_records(MineAudit.for_root(spark, root).log_with_order())
+    return reports.affected_records(stored_log(spark, root))
 
 
 def flagged_rate(spark: SparkSession, root: str) -> DataFrame:
-    run = MineAudit.for_root(spark, root)
-    return reports.flagged_rate(run.log_with_order(), lineage_record_counts(run))
+    return reports.flagged_rate(stored_log(spark, root), stored_counts(spark, root))
 
 
 def flagged_rate_by_table(spark: SparkSession, root: str) -> DataFrame:
-    run = MineAudit.for_root(spark, root)
-    return reports.flagged_rate_by_table(run.log_with_order(), lineage_record_counts(run))
+    return reports.flagged_rate_by_table(stored_log(spark, root), stored_counts(spark, root))
 
 
 def quality_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quality_matrix(MineAudit.for_root(spark, root).log_with_order())
+    return reports.quality_matrix(stored_log(spark, root))
 
 
 def approx_affected_records(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_affected_records(MineAudit.for_root(spark, root).log_with_order())
+    return reports.approx_affected_records(stored_log(spark, root))
 
 
 def key_integrity_by_table(spark: SparkSession, root: str) -> DataFrame:
@@ -360,13 +385,9 @@ def audit_table_set(spark: SparkSession, root: str, clock=None) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Headline numbers of the latest committed bundle for ``root``, read back
-    from storage; missing or unreadable lineage gives null totals."""
-    out = bundle_root(spark, root)
-    if latest_run(spark, out) is None:
-        write_audit_bundle(MineAudit.for_root(spark, root), out)
-    bundle = read_audit_bundle(spark, out)
-    return bundle_report(bundle)
+    """Headline numbers of the up-to-date committed bundle for ``root``, read
+    back from storage; missing or unreadable lineage gives null totals."""
+    return bundle_report(current_bundle(spark, root))
 
 
 def bundle_report(bundle: AuditBundle) -> DataFrame:
@@ -407,10 +428,9 @@ MINE_DATASET = "mine_ops"
 
 def review_state(spark: SparkSession, root: str) -> DataFrame:
     """Every logged issue with its latest mine_ops review ('Open' if none)."""
-    run = MineAudit.for_root(spark, root)
     reviews = read_reviews(spark, root)
-    state = apply_reviews(run.log_with_order(), reviews, MINE_DATASET)
-    return state.orderBy("Sheet", "Record_ID", "rule_ord", "row_no", "sub").select(
+    state = apply_reviews(stored_log(spark, root), reviews, MINE_DATASET)
+    return state.orderBy("Sheet", "Record_ID", "rule_ord", "row_no", "Code").select(
         *STATE_COLUMNS)
 
 
@@ -419,8 +439,7 @@ def read_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
-    run = MineAudit.for_root(spark, root)
-    return reviews_ops.orphan_reviews(run.log_with_order(), read_reviews(spark, root),
+    return reviews_ops.orphan_reviews(stored_log(spark, root), read_reviews(spark, root),
                                       MINE_DATASET)
 
 
@@ -473,32 +492,30 @@ def citation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_evidence(spark: SparkSession, root: str) -> DataFrame:
-    """The kept records behind verified citations, with flags and the record
-    as JSON minus the columns the privacy policy names."""
+    """The kept records behind verified citations, read from the up-to-date
+    clean tables with their flags; the record is shown as JSON minus the
+    columns the privacy policy names."""
     run = MineAudit.for_root(spark, root)
+    bundle = current_bundle(spark, root)
     verified = citations_ops.verify_citations(read_citations(spark, root), _known_ids(run))
     cited = (verified.where("verified")
              .select("answer_id", F.col("record_id").alias("_cited_id")).distinct())
     policies = {p.sheet: p for p in privacy_policies()}
     parts = []
     for spec in SPECS:
-        a = run.audit(spec.source.name)
+        clean = bundle.read("clean", spec.source.name)
         hidden = set(policies[spec.sheet].identifying()) if spec.sheet in policies else set()
-        shown = [c for c in data_columns(a.loaded) if c not in hidden]
-        records = a.annotated.join(cited, a.annotated[spec.id_col] == cited["_cited_id"],
-                                   "left_semi")
-        flagged = attach_flags(records, spec.id_col, a.log)
-        parts.append(flagged.join(cited, flagged[spec.id_col] == cited["_cited_id"]).select(
+        shown = [c for c in spec.source.columns if c not in hidden]
+        parts.append(clean.join(cited, clean[spec.id_col] == cited["_cited_id"]).select(
             "answer_id", F.col("_cited_id").alias("record_id"), F.lit(spec.sheet).alias("Sheet"),
-            "row_no",
-            "Exception_Flags",
+            "row_no", "Exception_Flags",
             F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("record_json")))
     return union_all(parts)
 
 
 def _recognised_delays(spark: SparkSession, root: str) -> DataFrame:
-    a = MineAudit.for_root(spark, root).audit("delays_downtime")
-    return a.clean().where(F.col("_Equipment_Name_known")).select(
+    clean = current_bundle(spark, root).read("clean", "delays_downtime")
+    return clean.where(F.col("_Equipment_Name_known")).select(
         F.col("Equipment_Name_Canonical").alias("asset"), "Delay_ID", "Duration_Minutes",
         "Exception_Flags")
 

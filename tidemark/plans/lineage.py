@@ -24,6 +24,10 @@ from tidemark.sources.bundle import BundleWriter, new_run_id
 from tidemark.sources.fingerprint import fingerprint_inputs
 from tidemark.sources.tables import read_raw
 
+# Helper columns a clean table keeps: privacy tags (and, per log, whether
+# its asset name was recognised).
+KEPT_HELPERS = ("_PII_Fields", "_Proxy_Fields", "_Sensitive_Fields")
+
 RUN_INFO_FIELDS = ("cleaning_version", "run_timestamp_utc", "input_root", "input_sha256",
                    "total_sheets", "total_raw_records", "total_exceptions")
 
@@ -118,9 +122,8 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
                 "Record_ID", "Code", F.col("row_no"),
                 F.col("rule").alias("_rule"))
             clean = attach_flags(a.annotated, spec.id_col, with_rule_order(sheet_log))
-            keep = [c for c in clean.columns
-                    if not c.startswith("_") or c in ("_PII_Fields", "_Proxy_Fields",
-                                                      "_Sensitive_Fields")]
+            keep = [c for c in clean.columns if not c.startswith("_") or c in KEPT_HELPERS
+                    or c == f"_{spec.entity_col}_known"]
             writer.write(clean.select(*keep), "clean", name)
         writer.write(duplicates_frame(run), "duplicates_removed")
         counts_path = writer.write(record_counts(run), "record_counts")

@@ -26,6 +26,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Version of the bundle layout; a reader never reuses a run of another layout.
+LAYOUT = "2"
+
 OUTPUTS = ("exception_log", "duplicates_removed", "run_info", "record_counts", "fingerprint")
 
 
@@ -51,19 +54,25 @@ class BundleWriter:
 
     def commit(self, committed_at: str) -> None:
         marker = self.spark.createDataFrame(
-            [(self.run_id, committed_at)], "run_id string, committed_at string")
+            [(self.run_id, committed_at, LAYOUT)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("errorifexists").json(
             f"{self.out_root.rstrip('/')}/commits/{self.run_id}")
 
 
-def latest_run(spark: SparkSession, out_root: str) -> str | None:
-    """The newest committed run id, or None when nothing was committed."""
+MARKER_SCHEMA = "run_id string, committed_at string, layout string"
+
+
+def latest_run(spark: SparkSession, out_root: str, current_layout: bool = False) -> str | None:
+    """The newest committed run id, or None when nothing was committed.
+    With ``current_layout`` only runs of this layout count."""
     try:
-        commits = (spark.read.schema("run_id string, committed_at string")
+        commits = (spark.read.schema(MARKER_SCHEMA)
                    .option("recursiveFileLookup", "true")
                    .json(f"{out_root.rstrip('/')}/commits"))
     except Exception:  # no commit folder yet
         return None
+    if current_layout:
+        commits = commits.where(F.col("layout") == LAYOUT)
     row = commits.agg(F.max("run_id").alias("r")).first()
     return row.r if row else None
 
