@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.frames import union_all
 from tidemark.operators.flags import attach_flags
 from tidemark.plans.mining import MASTER_TABLE, RULE_ORDER, SPECS, rules_version
-from tidemark.plans.run import MineAudit, duplicates_frame
+from tidemark.plans.run import MineAudit, publish_log, removed_copies
 from tidemark.session import scratch_root
 from tidemark.sources.bundle import BundleWriter, new_run_id
 from tidemark.sources.fingerprint import fingerprint_inputs
@@ -110,7 +110,18 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
             a = run.audit(name)
             for df in (a.annotated, a.removed):
                 cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-        log_path = writer.write(run.exception_log(), "exception_log")
+        # Issues and removed copies are first written per log, so each task
+        # carries one log's plan; the combined, ordered outputs are then
+        # built from those small written parts.
+        issue_parts, copy_parts = [], []
+        for spec in SPECS:
+            name = spec.source.name
+            if name in run.tables:
+                a = run.audit(name)
+                issue_parts.append(writer.write(a.log, "issues_by_table", name))
+                copy_parts.append(writer.write(removed_copies(spec, a.removed),
+                                               "duplicates_by_table", name))
+        log_path = writer.write(publish_log(spark.read.parquet(*issue_parts)), "exception_log")
         written_log = spark.read.parquet(log_path)
         for spec in SPECS:
             name = spec.source.name
@@ -125,7 +136,7 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
             keep = [c for c in clean.columns if not c.startswith("_") or c in KEPT_HELPERS
                     or c == f"_{spec.entity_col}_known"]
             writer.write(clean.select(*keep), "clean", name)
-        writer.write(duplicates_frame(run), "duplicates_removed")
+        writer.write(spark.read.parquet(*copy_parts), "duplicates_removed")
         counts_path = writer.write(record_counts(run), "record_counts")
         fp_path = writer.write(input_fingerprint(run), "fingerprint")
         info = run_info_row(spark.read.parquet(counts_path), written_log,

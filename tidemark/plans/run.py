@@ -79,28 +79,33 @@ class MineAudit:
 
     def exception_log(self, ordered: bool = True) -> DataFrame:
         """The combined exception log with each code's description."""
-        log = self.log_with_order().withColumn(
-            "Issue", F.try_element_at(code_descriptions(), F.col("Code")))
-        if ordered:
-            log = log.orderBy("Sheet", "Record_ID", "rule_ord", "row_no", "sub")
-        return log.select(*EXCEPTION_LOG_COLUMNS)
+        return publish_log(self.log_with_order(), ordered)
 
 
-def duplicates_frame(run: MineAudit) -> DataFrame:
-    """Every removed copy of any log: Source_Sheet, Record_ID, row_no,
+def publish_log(log: DataFrame, ordered: bool = True) -> DataFrame:
+    """Issue rows (with internal ordering columns) as the published exception
+    log: each code's description added, in log order when ``ordered``."""
+    log = log.withColumn("Issue", F.try_element_at(code_descriptions(), F.col("Code")))
+    if ordered:
+        log = log.orderBy("Sheet", "Record_ID", "rule_ord", "row_no", "sub")
+    return log.select(*EXCEPTION_LOG_COLUMNS)
+
+
+def removed_copies(spec, removed: DataFrame) -> DataFrame:
+    """Removed copies of one log: Source_Sheet, Record_ID, row_no,
     kept_row_no and the row's loaded columns as a JSON object."""
-    parts = []
-    for spec in SPECS:
-        if spec.source.name not in run.tables:
-            continue
-        removed = run.audit(spec.source.name).removed
-        cols = data_columns(removed)
-        parts.append(removed.select(
-            F.lit(spec.sheet).alias("Source_Sheet"),
-            F.col(spec.id_col).cast("string").alias("Record_ID"),
-            "row_no", F.col("first_row_no").alias("kept_row_no"),
-            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json")))
-    return union_all(parts)
+    cols = data_columns(removed)
+    return removed.select(
+        F.lit(spec.sheet).alias("Source_Sheet"),
+        F.col(spec.id_col).cast("string").alias("Record_ID"),
+        "row_no", F.col("first_row_no").alias("kept_row_no"),
+        F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row_json"))
+
+
+def duplicates_frame(run: MineAudit) -> DataFrame:
+    """Every removed copy of any log, stacked."""
+    return union_all([removed_copies(spec, run.audit(spec.source.name).removed)
+                      for spec in SPECS if spec.source.name in run.tables])
 
 
 def audit_frame(spark: SparkSession, name: str, frame: DataFrame,
