@@ -32,7 +32,7 @@ from tidemark.plans.run import MineAudit, duplicates_frame
 from tidemark.session import new_run_folder
 from tidemark.sources.bundle import AuditBundle, latest_run, read_audit_bundle
 from tidemark.sources.csv import csv_text_columns, read_csv_text, write_csv
-from tidemark.sources.tables import data_columns, table_path
+from tidemark.sources.tables import NULL_TOKENS, data_columns, table_path
 
 
 def rule_position(rule: F.Column) -> F.Column:
@@ -100,6 +100,13 @@ def canonicalize_entities(spark: SparkSession, root: str) -> DataFrame:
         "raw_name", "Canonical", "Display", "recognised", "n_rows")
 
 
+def _loaded_rows_sql(table: str) -> str:
+    """DuckDB SQL for a log as loaded: null tokens and NaN become null."""
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+    return (f"SELECT CASE WHEN COLUMNS(*)::VARCHAR IN ({tokens}) THEN NULL "
+            f"ELSE COLUMNS(*) END FROM {table}")
+
+
 # ---------------------------------------------------------------- dedupe
 
 def dedupe_exact(spark: SparkSession, root: str) -> DataFrame:
@@ -236,6 +243,17 @@ def normalize_categories(spark: SparkSession, root: str) -> DataFrame:
     return union_all(parts)
 
 
+# Reference SQL (DuckDB, logs registered as views by name): distinct raw
+# course codes over kept rows with the one exact recode and their counts.
+COURSE_CODE_RECODE_SQL = f"""
+WITH kept AS (SELECT DISTINCT * FROM ({_loaded_rows_sql("training_records")}))
+SELECT Course_Code AS raw_code,
+       CASE WHEN Course_Code = 'SAFE-1' THEN 'SAFE01' ELSE Course_Code END AS clean_code,
+       count(*) AS n_rows
+FROM kept GROUP BY Course_Code
+"""
+
+
 def recode_course_codes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw course codes with their exact recode and counts."""
     kept = MineAudit.for_root(spark, root).audit("training_records").annotated
@@ -308,6 +326,12 @@ def fingerprint_inputs(spark: SparkSession, root: str) -> DataFrame:
     return input_fingerprint(MineAudit.for_root(spark, root))
 
 
+# Reference SQL (DuckDB): loaded rows per log, exact repeats included.
+RECORD_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{spec.sheet}' AS Sheet, count(*) AS Record_Count FROM {spec.source.name}"
+    for spec in SPECS)
+
+
 def record_counts(spark: SparkSession, root: str) -> DataFrame:
     return lineage_record_counts(MineAudit.for_root(spark, root))
 
@@ -352,6 +376,23 @@ def approx_affected_records(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_affected_records(stored_log(spark, root))
 
 
+# Reference SQL (DuckDB): per log, copies of each distinct loaded row, then
+# per record ID all rows and kept (distinct) rows, summed per log.
+KEY_INTEGRITY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{spec.sheet}' AS Sheet,
+       coalesce(sum(n_all), 0)::BIGINT AS raw_rows,
+       coalesce(sum(n_all - n_kept), 0)::BIGINT AS removed_rows,
+       count(*)::BIGINT AS distinct_ids,
+       count(*) FILTER (WHERE n_kept >= 2)::BIGINT AS shared_ids,
+       coalesce(sum(n_kept) FILTER (WHERE n_kept >= 2), 0)::BIGINT AS rows_on_shared_ids
+FROM (
+  SELECT "{spec.id_col}", sum(copies) AS n_all, count(*) AS n_kept
+  FROM (SELECT *, count(*) AS copies
+        FROM ({_loaded_rows_sql(spec.source.name)}) GROUP BY ALL)
+  GROUP BY "{spec.id_col}"
+)""" for spec in SPECS)
+
+
 def key_integrity_by_table(spark: SparkSession, root: str) -> DataFrame:
     """Per log: raw rows, removed copies, distinct IDs, IDs shared by kept rows."""
     run = MineAudit.for_root(spark, root)
