@@ -9,6 +9,7 @@ folder and commits it last.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.frames import union_all
 from tidemark.operators.flags import attach_flags
-from tidemark.plans.mining import MASTER_TABLE, RULE_ORDER, SPECS, rules_version
+from tidemark.plans.mining import MASTER_TABLE, RULE_ORDER, SPEC_BY_NAME, SPECS, rules_version
 from tidemark.plans.run import MineAudit, publish_log, removed_copies
 from tidemark.session import scratch_root
 from tidemark.sources.bundle import BundleWriter, new_run_id
@@ -100,6 +101,19 @@ def bundle_root(spark: SparkSession, input_root: str) -> str:
     return f"{base.rstrip('/')}/{key}"
 
 
+# Logs are independent, so their writes go to Spark as concurrent jobs: the
+# tasks of small logs fill the slots a large log's last stage leaves idle.
+WRITE_THREADS = 4
+
+
+def per_log(fn, names: list[str]) -> list:
+    """``fn`` applied to each log name on a small thread pool, in order."""
+    if len(names) <= 1:
+        return [fn(n) for n in names]
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(names))) as pool:
+        return list(pool.map(fn, names))
+
+
 def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
     """Audit every log of ``run`` and write the whole bundle; returns its run folder."""
     spark = run.spark
@@ -110,23 +124,25 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
             a = run.audit(name)
             for df in (a.annotated, a.removed):
                 cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        names = [s.source.name for s in SPECS if s.source.name in run.tables]
+
         # Issues and removed copies are first written per log, so each task
         # carries one log's plan; the combined, ordered outputs are then
         # built from those small written parts.
-        issue_parts, copy_parts = [], []
-        for spec in SPECS:
-            name = spec.source.name
-            if name in run.tables:
-                a = run.audit(name)
-                issue_parts.append(writer.write(a.log, "issues_by_table", name))
-                copy_parts.append(writer.write(removed_copies(spec, a.removed),
-                                               "duplicates_by_table", name))
+        def write_parts(name: str) -> tuple[str, str]:
+            a = run.audit(name)
+            return (writer.write(a.log, "issues_by_table", name),
+                    writer.write(removed_copies(SPEC_BY_NAME[name], a.removed),
+                                 "duplicates_by_table", name))
+
+        parts = per_log(write_parts, names)
+        issue_parts = [p[0] for p in parts]
+        copy_parts = [p[1] for p in parts]
         log_path = writer.write(publish_log(spark.read.parquet(*issue_parts)), "exception_log")
         written_log = spark.read.parquet(log_path)
-        for spec in SPECS:
-            name = spec.source.name
-            if name not in run.tables:
-                continue
+
+        def write_tables(name: str) -> None:
+            spec = SPEC_BY_NAME[name]
             writer.write(read_raw(spark, run.root, spec.source), "raw", name)
             a = run.audit(name)
             sheet_log = written_log.where(F.col("Sheet") == spec.sheet).select(
@@ -136,6 +152,8 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
             keep = [c for c in clean.columns if not c.startswith("_") or c in KEPT_HELPERS
                     or c == f"_{spec.entity_col}_known"]
             writer.write(clean.select(*keep), "clean", name)
+
+        per_log(write_tables, names)
         writer.write(spark.read.parquet(*copy_parts), "duplicates_removed")
         counts_path = writer.write(record_counts(run), "record_counts")
         fp_path = writer.write(input_fingerprint(run), "fingerprint")
