@@ -36,7 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A cut can split a character; what is left of it becomes a replacement mark.
     """
     cut = (remove_repeats(docs).where("n_removed > 0")
-           .select("doc_id", "n_bytes", "n_removed", F.decode("kept", F.lit("UTF-8")).alias("kept")))
+           .select("doc_id", "n_bytes", "n_removed", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept")))
     text = F.coalesce("kept", "text")
     return (docs.join(cut, "doc_id", "left").where("n_removed is null or n_removed < n_bytes")
             .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns))
