@@ -14,6 +14,7 @@ from tidemark.functions.frames import union_all
 from tidemark.plans.audit import TableAudit, audit_table
 from tidemark.plans.mining import (CODES, MASTER_SCHEMA, MASTER_TABLE, RULE_ORDER, SPECS,
                                    SPEC_BY_NAME)
+from tidemark.sources.fingerprint import folder_state
 from tidemark.sources.tables import (check_schema, clean_loaded_values, data_columns, load_table,
                                      table_path)
 
@@ -29,15 +30,15 @@ class MineAudit:
 
     A run object stands for one snapshot of its input: its plans are built
     once and reused by every job asked of it.  ``for_root`` hands out one
-    shared run per session and input folder; ``MineAudit(...)`` always builds
-    a fresh one (for example after new files arrive).
+    shared run per session and state of the input folder, so that new or
+    rewritten files always lead to a fresh run.
     """
 
     _shared: dict = {}
 
     @classmethod
     def for_root(cls, spark: SparkSession, root: str) -> "MineAudit":
-        key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"))
+        key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), folder_state(spark, root))
         run = cls._shared.get(key)
         if run is None:
             run = cls._shared[key] = cls(spark, root)

@@ -9,42 +9,41 @@ limit (2 GiB by default) must be split by the writer.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.frames import union_all
 
 
-def _path_part(path: str) -> str:
-    parsed = urlparse(path)
-    return (parsed.path if parsed.scheme else path).rstrip("/")
+def _relative(spark: SparkSession, root: str) -> F.Column:
+    """A file's path below `root`, which may be relative or name any store."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base = files.makeQualified(path).toString().rstrip("/")
+    return F.expr(f"substring(path, {len(base) + 2})")
+
+
+def folder_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a file below `root` is added, removed or written again."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(
+        "path", "length", "modificationTime"))).first())
 
 
 def file_digests(spark: SparkSession, root: str, tables: list[str],
                  suffix: str = ".parquet") -> DataFrame:
     """One row per stored file of the tables: table, file_name, n_bytes, sha256."""
-    base = _path_part(root)
     parts = []
     for t in tables:
         files = (spark.read.format("binaryFile")
                  .option("recursiveFileLookup", "true")
                  .load(f"{root.rstrip('/')}/{t}{suffix}"))
-        rel = F.regexp_extract(F.col("path"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" +
-                               _escape(base.lstrip("/")) + r"/(.*)$", 1)
-        parts.append(files.select(F.lit(t).alias("table"), rel.alias("file_name"),
+        parts.append(files.select(F.lit(t).alias("table"), _relative(spark, root).alias("file_name"),
                                   F.col("length").cast("bigint").alias("n_bytes"),
                                   F.sha2(F.col("content"), 256).alias("sha256")))
     return union_all(parts)
 
 
-def _relative(root: str) -> F.Column:
-    base = _path_part(root)
-    return F.regexp_extract(F.col("path"), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" +
-                            _escape(base.lstrip("/")) + r"/(.*)$", 1)
-
-
 def file_listing(spark: SparkSession, root: str, tables: list[str],
                  suffix: str = ".parquet") -> DataFrame:
     """One row per stored file: table, file_name, n_bytes, path.  File
@@ -54,7 +53,7 @@ def file_listing(spark: SparkSession, root: str, tables: list[str],
         files = (spark.read.format("binaryFile")
                  .option("recursiveFileLookup", "true")
                  .load(f"{root.rstrip('/')}/{t}{suffix}"))
-        parts.append(files.select(F.lit(t).alias("table"), _relative(root).alias("file_name"),
+        parts.append(files.select(F.lit(t).alias("table"), _relative(spark, root).alias("file_name"),
                                   F.col("length").cast("bigint").alias("n_bytes"), "path"))
     return union_all(parts)
 
@@ -64,17 +63,12 @@ def file_digests_of(spark: SparkSession, root: str, paths: dict[str, list[str]])
     parts = []
     for t, files in paths.items():
         df = spark.read.format("binaryFile").load(*files)
-        parts.append(df.select(F.lit(t).alias("table"), _relative(root).alias("file_name"),
+        parts.append(df.select(F.lit(t).alias("table"), _relative(spark, root).alias("file_name"),
                                F.col("length").cast("bigint").alias("n_bytes"),
                                F.sha2(F.col("content"), 256).alias("sha256")))
     return union_all(parts)
 
 
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def set_digest(files: DataFrame) -> DataFrame:
     """The '*' row: total bytes and SHA-256 over each file digest plus a line
     feed, in file_name order (one small row per file is combined)."""

@@ -23,10 +23,10 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
-# Above this many input files the per-file offsets are joined without a
-# broadcast hint (the table has one row per file, not per record).
-MAX_BROADCAST_FILES = 200_000
+# Columns that the engine adds to loaded rows; all others are data.
+ENGINE_COLUMNS = ("row_no", "first_row_no")
 
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
                  T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -83,12 +83,15 @@ def clean_loaded_values(df: DataFrame, schema: T.StructType) -> DataFrame:
         name = field.name
         c = F.col(name)
         target = declared.get(name, field.dataType)
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            c = _nan_to_null(c)
+            if isinstance(target, INTEGRAL_TYPES):
+                c = F.when(c == F.floor(c), c).when(c.isNotNull(), F.raise_error(F.lit(
+                    f"whole-number column {name!r} holds a fraction")).cast(field.dataType))
         if target != field.dataType:
             c = c.cast(target)
         if isinstance(target, T.StringType):
             c = _null_tokens_to_null(c)
-        elif isinstance(target, (T.FloatType, T.DoubleType)):
-            c = _nan_to_null(c)
         cols.append(c.alias(name))
     return df.select(*cols)
 
@@ -111,8 +114,6 @@ def with_source_order(spark: SparkSession, df: DataFrame, n_files: int) -> DataF
     w = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    if n_files <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return (located.join(offsets, "_file")
             .withColumn("row_no", (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
             .drop("_file", "_pos", "_offset"))
@@ -140,4 +141,4 @@ def read_raw(spark: SparkSession, root: str, source: TableSource) -> DataFrame:
 
 def data_columns(df: DataFrame) -> list[str]:
     """Loaded columns of a table, without the engine's own bookkeeping."""
-    return [c for c in df.columns if c != "row_no" and not c.startswith("_")]
+    return [c for c in df.columns if c not in ENGINE_COLUMNS]
