@@ -54,6 +54,27 @@ def test_repeats_equal_brute_force(docs):
         assert (row["n_bytes"], row["n_removed"]) == (len(text), sum(gone))
 
 
+def test_strings_around_an_anchor_equal_counting():
+    """Made-up surroundings of one anchor, with changed bytes and cut ends."""
+    rng = np.random.default_rng(1)
+    anchor = bytes(rng.integers(97, 123, 100, dtype=np.uint8))
+    for _ in range(200):
+        base, found = rng.integers(97, 99, 200, dtype=np.uint8), {}
+        for _ in range(rng.integers(2, 12)):
+            sides = base.copy()
+            sides[rng.integers(0, 200, rng.integers(0, 3))] = rng.choice([0, 97, 120])
+            before, after = (int(rng.choice([100, rng.integers(0, 101)])) for _ in range(2))
+            text = sides[100 - before:100].tobytes() + anchor + sides[100:100 + after].tobytes()
+            found[text, before] = int(rng.choice([1, 1, 1, 2]))
+        times = Counter()
+        for (text, before), n in found.items():
+            for k in range(len(text) - 199):
+                times[before - k, text[k:k + 200]] += n
+        got = repeated_text.repeated_strings([t for t, _ in found], [b for _, b in found], list(found.values()))
+        assert [sorted(starts) for starts in got] == [
+            [k for k in range(len(t) - 199) if times[b - k, t[k:k + 200]] > 1] for t, b in found]
+
+
 def test_near_copies_equal_brute_force(docs):
     sets = {}
     for i, t in texts_of(docs).items():

@@ -1,17 +1,18 @@
 """Remove every byte that lies in a long string found elsewhere in the corpus.
 
-Strings of ``SPAN`` bytes are never listed one by one.  Instead, each stretch
-of text marks anchors: pieces half as long whose hash is the least around them.
-Equal strings mark equal anchors at equal places, so only the surroundings of
-anchors that occur again need a closer look.  Surroundings that are equal as a
-whole are repeated throughout.  Where they differ, a suffix array over the
-distinct surroundings of an anchor shows which strings still occur twice.
+Each string of ``SPAN`` bytes has an anchor: of the pieces in it that are half as
+long, the one with the least hash.  Equal strings have equal anchors at equal
+places, so only the surroundings of anchors that occur again need a closer
+look: the stretch of text whose strings have that anchor.  Surroundings that are
+equal as a whole are repeated throughout.  Where they differ, a suffix array over
+the distinct surroundings of an anchor shows which strings still occur twice.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -42,10 +43,10 @@ def _over(values: np.ndarray, width: int, join) -> np.ndarray:
     return join(values[:len(values) - (width - step)], values[width - step:]) if width > step else values
 
 
-def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's anchors; every SPAN bytes hold at least one."""
+def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a text's anchors: positions, hashes, and the bytes before and after each in its surroundings."""
     if len(raw) < SPAN:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     h, step = _TABLE[np.frombuffer(raw, np.uint8)], 1
     for times in _STEPS[:ANCHOR.bit_length() - 1]:
         h = h[:-step] * times + (h[step:] ^ (h[step:] >> np.uint64(29)))
@@ -56,14 +57,29 @@ def anchors(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     least = _over(h, REACH + 1, np.minimum)
     # A piece is an anchor if it is the least of any string around it.
     edge = np.zeros(REACH, np.uint64)
-    most = _over(np.concatenate([edge, least, edge]), REACH + 1, np.maximum)
-    at = np.flatnonzero(most == h)
-    return at, h[at]
+    at = np.flatnonzero(_over(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == h)
+    near = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, h, edge]), REACH)
+    before, after = (np.concatenate([_until_less(near[some + skip][:, ::way], h[some])
+                                     for some in np.split(at, range(5000, len(at), 5000))])
+                     for skip, way in ((0, -1), (REACH + 1, 1)))
+    return at, h[at], before, after + ANCHOR
 
 
-def around(raw: bytes, at: int) -> bytes:
-    """The surroundings of an anchor: all strings that contain it."""
-    return raw[max(0, at - REACH):at + SPAN]
+def _until_less(rows: np.ndarray, than: np.ndarray) -> np.ndarray:
+    """For each row, how many values stand before the first that is less."""
+    less = rows < than[:, None]
+    return np.where(less.any(axis=1), less.argmax(axis=1), rows.shape[1])
+
+
+def _agreement(parts: list[bytes]) -> np.ndarray:
+    """For each string of at most REACH bytes, the longest start that it shares with another."""
+    order = np.array(sorted(range(len(parts)), key=parts.__getitem__))
+    rows = np.array([parts[i] for i in order], f"S{REACH}").view(np.uint8).reshape(-1, REACH)
+    differ = rows[1:] != rows[:-1]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), REACH)
+    most = np.zeros(len(parts), np.int64)
+    most[order] = np.maximum(np.append(shared, 0), np.append(0, shared))
+    return np.minimum(most, [len(x) for x in parts])
 
 
 def repeated_strings(texts: list[bytes], leads: list[int], copies: list[int]) -> list[list[int]]:
@@ -71,29 +87,39 @@ def repeated_strings(texts: list[bytes], leads: list[int], copies: list[int]) ->
 
     `leads` tells where the anchor is in each text.  In periodic text, anchors
     are so close that their surroundings share strings.  Only equal strings at
-    equal distance from the anchor are therefore sure to be two.
+    equal distance from the anchor are therefore sure to be two.  The anchor
+    thus counts as one symbol, and of a text only the bytes next to it are
+    sorted that any other text shares.
     """
+    out = [list(range(len(t) - SPAN + 1)) if n > 1 else [] for t, n in zip(texts, copies)]
+    before = _agreement([t[:k][::-1] for t, k in zip(texts, leads)])
+    after = _agreement([t[k + ANCHOR:] for t, k in zip(texts, leads)])
+    likely = np.flatnonzero(before + after >= REACH).tolist()
+    if all(copies[i] > 1 for i in likely):
+        return out
     symbols, start_of = [], []
-    for text in texts:
+    for i in likely:
+        text, lead = texts[i], leads[i]
         start_of.append(len(symbols))
-        symbols += [b + 2 for b in text]
+        symbols += [b + 2 for b in text[lead - before[i]:lead]]
+        symbols.append(258)
+        symbols += [b + 2 for b in text[lead + ANCHOR:lead + ANCHOR + after[i]]]
         symbols.append(1)
     symbols.append(0)
-    joined = b"\0".join(texts)
     order = np.array(suffix_array(symbols))
     owner = np.searchsorted(start_of, order, side="right") - 1
-    full = order + SPAN <= (np.array(start_of) + [len(t) for t in texts])[owner]
-    out: list[list[int]] = [[] for _ in texts]
-    before, alike = b"", {}
-    for i, o in [*zip(order[full].tolist(), owner[full].tolist()), (len(joined), 0)]:
-        string = joined[i:i + SPAN]
-        if string != before:
-            for found in alike.values():
-                if len(found) > 1 or copies[found[0][1]] > 1:
-                    for at, text in found:
-                        out[text].append(at - start_of[text])
-            before, alike = string, {}
-        alike.setdefault(i - start_of[o] - leads[o], []).append((i, o))
+    skipped = order - np.array(start_of)[owner]
+    whole = skipped <= (before + after)[likely][owner] - REACH
+    owner = np.array(likely)[owner[whole]]
+    lead = before[owner] - skipped[whole]
+    starts = np.array(leads)[owner] - lead
+    found = zip(owner.tolist(), starts.tolist(), lead.tolist())
+    for _, same in groupby(found, key=lambda x: (x[2], texts[x[0]][x[1]:x[1] + SPAN])):
+        alike = list(same)
+        if len(alike) > 1:
+            for i, start, _ in alike:
+                if copies[i] == 1:
+                    out[i].append(start)
     return out
 
 
@@ -119,26 +145,31 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows = []
                 for doc, text in zip(frame["doc_id"][k:k + 500], frame["text"][k:k + 500]):
                     raw = (text or "").encode()
-                    at, h = anchors(raw)
+                    at, h, before, after = anchors(raw)
+                    start = at - before
                     rows.append(pd.DataFrame({
-                        "doc_id": doc, "at": at, "anchor": h.view(np.int64),
-                        "context": np.array([xxhash.xxh3_64_intdigest(around(raw, i), min(i, REACH))
-                                             for i in at.tolist()], np.uint64).view(np.int64)}))
+                        "doc_id": doc, "start": start, "lead": before, "size": before + after,
+                        "anchor": h.view(np.int64),
+                        "context": np.array([xxhash.xxh3_64_intdigest(raw[i:j], k) for i, j, k in zip(
+                            start.tolist(), (at + after).tolist(), before.tolist())], np.uint64).view(np.int64)}))
                 yield pd.concat(rows)
 
     found = stored(docs.select("doc_id", "text").where(F.octet_length("text") >= SPAN)
-                   .mapInPandas(find, "doc_id long, at long, anchor long, context long"), "repeats")
+                   .mapInPandas(find, "doc_id long, start long, lead int, size int, anchor long, context long"),
+                   "repeats")
     again = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("x"),
                                          F.max("context").alias("y"))
              .where("n > 1").select("anchor", F.expr("x <> y").alias("mixed")))
     marked = stored(found.join(again, "anchor"), "repeats")
     kinds = stored(marked.where("mixed").groupBy("anchor", "context").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "at")).alias("first")), "repeats")
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("doc_id", "start", "lead", "size")).alias("first")), "repeats")
     runs = stored(_told_apart(kinds, docs), "repeats")
 
-    whole = marked.where("not mixed").select("doc_id", F.col("at"), F.lit(None).cast("array<long>").alias("runs"))
-    partly = marked.where("mixed").join(runs, ["anchor", "context"]).select("doc_id", "at", "runs")
-    covered = whole.unionAll(partly).groupBy("doc_id").agg(F.collect_list(F.struct("at", "runs")).alias("covered"))
+    whole = marked.where("not mixed").select("doc_id", "start", "size", F.lit(None).cast("array<long>").alias("runs"))
+    partly = marked.where("mixed").join(runs, ["anchor", "context"]).select("doc_id", "start", "size", "runs")
+    covered = whole.unionAll(partly).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "size", "runs")).alias("covered"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -154,10 +185,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 def _cut(raw: bytes, spans) -> tuple[int, int, int, bytes]:
     change = np.zeros(len(raw) + 1, np.int32)
     for span in spans:
-        base = max(0, span["at"] - REACH)
+        base = span["start"]
         if span["runs"] is None:
-            end = min(len(raw), span["at"] + SPAN)
-            pairs = [(base, end)] if end - base >= SPAN else []
+            pairs = [(base, base + span["size"])]
         else:
             ends = [int(x) + base for x in span["runs"]]
             pairs = [(a, b + SPAN) for a, b in zip(ends[::2], ends[1::2])]
@@ -175,40 +205,48 @@ def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
     Returns ``anchor``, ``context`` and ``runs`` of string starts, counted from
     the start of the surroundings.
     """
-    wanted = kinds.groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("anchor", "context", "copies", "first.at")).alias("kinds"))
+    sizes = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_SORTED).alias("frequent"))
+    wanted = kinds.join(sizes, "anchor").groupBy("first.doc_id").agg(
+        F.collect_list(F.struct("anchor", "context", "copies", "frequent", "first.start", "first.lead",
+                                "first.size")).alias("kinds"))
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(k["anchor"], k["context"], k["copies"], min(k["at"], REACH), around(raw, k["at"]))
+            rows = [(k["anchor"], k["context"], k["copies"], k["frequent"], k["lead"],
+                     raw[k["start"]:k["start"] + k["size"]])
                     for raw, found in zip((t.encode() for t in frame["text"]), frame["kinds"]) for k in found]
-            yield pd.DataFrame(rows, columns=["anchor", "context", "copies", "lead", "around"])
+            yield pd.DataFrame(rows, columns=["anchor", "context", "copies", "frequent", "lead", "around"])
 
-    def sort(frame: pd.DataFrame) -> pd.DataFrame:
-        starts = repeated_strings(
-            frame["around"].tolist(), frame["lead"].tolist(), frame["copies"].tolist())
-        frame = frame.assign(runs=pd.Series([_runs(s) if s else None for s in starts], frame.index, dtype=object))
-        return frame[["anchor", "context", "runs"]]
+    def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = []
+            for anchor, found in zip(frame["anchor"], frame["found"]):
+                starts = repeated_strings(*([x[name] for x in found] for name in ("around", "lead", "copies")))
+                rows += [(anchor, x["context"], _runs(s)) for x, s in zip(found, starts) if s]
+            yield pd.DataFrame(rows, columns=["anchor", "context", "runs"])
 
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(a, c, n, i, i - lead, xxhash.xxh3_64_intdigest(text[i:i + SPAN]) - (1 << 63))
-                    for a, c, n, lead, text in frame.itertuples(index=False) for i in range(len(text) - SPAN + 1)]
-            yield pd.DataFrame(rows, columns=["anchor", "context", "copies", "start", "apart", "string"])
+            # The distance from the anchor is part of the hash.
+            found = [np.fromiter((xxhash.xxh3_64_intdigest(text[i:i + SPAN], lead - i)
+                                  for i in range(len(text) - SPAN + 1)), np.uint64, max(0, len(text) - SPAN + 1))
+                     for lead, text in zip(frame["lead"], frame["around"])]
+            sizes = [len(x) for x in found]
+            out = frame[["anchor", "context", "copies"]].loc[frame.index.repeat(sizes)]
+            yield out.assign(start=np.concatenate([np.arange(n) for n in sizes]),
+                             string=np.concatenate(found).view(np.int64))
 
     texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(
-        extract, "anchor long, context long, copies long, lead long, around binary"), "repeats")
-    sizes = texts.groupBy("anchor").count()
-    few = texts.join(sizes.where(F.col("count") <= MOST_SORTED).select("anchor"), "anchor")
+        extract, "anchor long, context long, copies long, frequent boolean, lead long, around binary"), "repeats")
     result = "anchor long, context long, runs array<long>"
-    sorted_ = few.groupBy("anchor").applyInPandas(sort, result).where("runs is not null")
+    sorted_ = texts.where("not frequent").groupBy("anchor").agg(
+        F.collect_list(F.struct("context", "copies", "lead", "around")).alias("found")).mapInPandas(sort, result)
 
     # A frequent anchor's group could outgrow a task: count its strings instead.
-    listed = texts.join(sizes.where(F.col("count") > MOST_SORTED).select("anchor"), "anchor").mapInPandas(
-        strings, "anchor long, context long, copies long, start long, apart long, string long")
-    twice = listed.groupBy("anchor", "apart", "string").agg(
-        F.sum("copies").alias("n")).where("n > 1").drop("n")
-    counted = (listed.join(twice, ["anchor", "apart", "string"]).groupBy("anchor", "context")
+    listed = texts.where("frequent").mapInPandas(
+        strings, "anchor long, context long, copies long, start long, string long")
+    twice = listed.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    counted = (listed.join(twice, "string").groupBy("anchor", "context")
                .agg(F.flatten(F.collect_list(F.array("start", "start"))).alias("runs")))
     return sorted_.unionAll(counted)
 
