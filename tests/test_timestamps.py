@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from bruteforce import parse
 from tidemark.functions.timestamps import is_unparsed, parse_timestamp
 
 D = dt.datetime
@@ -63,3 +64,8 @@ def test_parse_is_one_jvm_expression(spark):
     df = spark.createDataFrame([("2026-07-01",)], "raw string")
     plan = df.select(parse_timestamp("raw")).select(F.lit(1))._jdf.queryExecution().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("text, expected", CASES)
+def test_row_by_row_parser_agrees(text, expected):
+    assert parse(text) == (expected, expected is None)
