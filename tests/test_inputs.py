@@ -10,6 +10,7 @@ from conftest import data_dir
 from tidemark.operators.dedupe import split_duplicates
 from tidemark.plans import jobs
 from tidemark.plans.mining import SPEC_BY_NAME
+from tidemark.sources.csv import read_csv_text, write_csv
 from tidemark.sources.fingerprint import file_digests, folder_state
 from tidemark.sources.tables import clean_loaded_values, data_columns
 
@@ -65,3 +66,11 @@ def test_file_names_are_relative_to_any_form_of_root(spark, tmp_path):
     for root in (str(tmp_path), f"file://{tmp_path}", f"{tmp_path}/", relative):
         names = [r["file_name"] for r in file_digests(spark, root, ["a"]).collect()]
         assert len(names) == 1 and names[0].startswith("a.parquet/part-")
+
+
+def test_csv_tells_empty_text_from_null(spark, tmp_path):
+    """Made-up texts with everything that a field can hold."""
+    rows = [("a", "", None), ("b", None, ""), ('c,"q"\n', " x ", "null"), (None, "", '""')]
+    path = str(tmp_path / "texts")
+    write_csv(spark.createDataFrame(rows, "a string, b string, c string").coalesce(1), path)
+    assert [tuple(row) for row in read_csv_text(spark, path).collect()] == rows
