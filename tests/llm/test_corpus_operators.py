@@ -160,6 +160,14 @@ def test_languages_and_leaks(spark):
     assert {(d, i) for d, t in texts.items() for i, item in items.items() if item in t} <= leaks
 
 
+def test_reworded_items_need_their_answer_if_it_is_known():
+    item, answer = [b"a", b"b", b"c", b"d"], [b"yes"]
+    passage = [b"a", b"b", b"c", b"x"]
+    assert decontaminate.is_leak(item, answer, passage, [*passage, b"yes"]) == 0.75
+    assert decontaminate.is_leak(item, answer, passage, passage) == 0.0
+    assert decontaminate.is_leak(item, [], passage, passage) == 0.75
+
+
 def test_toxicity_flags_insults_and_leaves_clean_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
