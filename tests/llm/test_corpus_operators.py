@@ -160,6 +160,29 @@ def test_languages_and_leaks(spark):
     assert {(d, i) for d, t in texts.items() for i, item in items.items() if item in t} <= leaks
 
 
+def test_reworded_and_cut_items_are_leaks_and_clean_texts_are_not(spark):
+    """Leaks made up for this test: items with every third word or two words in five replaced, and their first three quarters."""
+    root, rng = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), np.random.default_rng(2)
+    docs, benchmark = (spark.read.parquet(f"{root}/{name}.parquet").select(key, "text")
+                       for name, key in (("documents", "doc_id"), ("benchmark", "item_id")))
+    texts, planted = texts_of(docs), []
+    others = [t.split() for t in texts.values() if 100 < len(t.split()) < 400]
+    for row in benchmark.collect():
+        words = row["text"].split()
+        for gone in ({2}, {1, 3}, None):
+            every = 3 if gone == {2} else 5
+            changed = ([str(rng.choice(others[rng.integers(len(others))])) if i % every in gone else w
+                        for i, w in enumerate(words)] if gone else words[:-(-len(words) * 3 // 4)])
+            around = others[rng.integers(len(others))]
+            at = int(rng.integers(len(around)))
+            planted.append((10_000 + len(planted), row["item_id"], " ".join(around[:at] + changed + around[at:])))
+    more = spark.createDataFrame([(doc, text) for doc, _, text in planted], docs.schema)
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs.union(more), benchmark).collect()}
+    assert not {(doc, item) for doc, item, _ in planted} - found
+    items = {r["item_id"]: " ".join(r["text"].split()) for r in benchmark.collect()}
+    assert not {(d, i) for d, i in found if d < 10_000 and items[i] not in " ".join(texts[d].split())}
+
+
 def test_reworded_items_need_their_answer_if_it_is_known():
     item, answer = [b"a", b"b", b"c", b"d"], [b"yes"]
     passage = [b"a", b"b", b"c", b"x"]
