@@ -191,6 +191,14 @@ def test_reworded_items_need_their_answer_if_it_is_known():
     assert decontaminate.is_leak(item, [], passage, passage) == 0.75
 
 
+def test_texts_without_letters_have_no_language(spark):
+    known = spark.createDataFrame([("en", "some plain words")], "lang string, text string")
+    texts = ["\U0001F600 12 \U0001F680", "\U0001F600 words", "\U00010428", "12", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = language_id.identify(rows, language_id.learn_profiles(known)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {0: "und", 1: "en", 2: "en", 3: "und", 4: "und"}
+
+
 def test_toxicity_flags_insults_and_leaves_clean_texts(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")

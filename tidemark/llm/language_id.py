@@ -7,6 +7,7 @@ how far each n-gram is out of place, with a fixed penalty if it is missing.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +27,9 @@ BLOCK = 1 << 20
 
 
 def _letters() -> np.ndarray:
-    """For each character of the basic plane: its lower case, or 0 if it is no letter."""
-    table = np.zeros(1 << 16, np.uint32)
-    for i in range(1 << 16):
+    """For each character: its lower case, or 0 if it is no letter."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for i in range(len(table)):
         c = chr(i)
         if c.isalpha():
             low = c.lower()
@@ -50,8 +51,7 @@ def ngram_counts(text: str) -> np.ndarray | None:
     for start in range(0, len(text), BLOCK):
         # Blocks overlap, so that no n-gram is lost between them.
         raw = np.frombuffer(text[max(0, start - LONGEST):start + BLOCK].encode("utf-32-le", "replace"), np.uint32)
-        chars = np.where(raw < 1 << 16, _TABLE[0][np.minimum(raw, (1 << 16) - 1)], raw)
-        chars = np.concatenate(([0], chars, [0])).astype(np.uint32)
+        chars = np.concatenate(([0], _TABLE[0][raw], [0])).astype(np.uint32)
         chars = chars[np.concatenate(([True], (chars[1:] != 0) | (chars[:-1] != 0)))]
         if len(chars) < 3:
             continue
