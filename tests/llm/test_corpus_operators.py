@@ -112,7 +112,7 @@ def test_tokens_decode_to_the_text_and_pack_without_loss(docs):
     pieces = {}
     for row in packing.pack(encoded, 64).collect():
         packed, at, ends = np.frombuffer(row["input_ids"], "<u4"), np.frombuffer(row["position_ids"], "<u4"), row["cu_seqlens"]
-        assert len(packed) <= 64
+        assert len(packed) == len(at) == 64 and not packed[ends[-1]:].any() and not at[ends[-1]:].any()
         for doc, offset, a, b in zip(row["doc_ids"], row["doc_offsets"], ends, ends[1:]):
             pieces[doc, offset] = packed[a:b].tolist()
             assert at[a:b].tolist() == list(range(b - a))

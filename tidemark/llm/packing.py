@@ -80,7 +80,8 @@ def pack(encoded: DataFrame, row_tokens: int = ROW_TOKENS) -> DataFrame:
     which start again from 0 with each piece; both are little-endian uint32.
     Piece i spans ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]`` and is the part of
     document ``doc_ids[i]`` from token ``doc_offsets[i]`` on, so that every
-    document can be put together again.  Rows are not padded.
+    document can be put together again.  Both have `row_tokens` places in every row,
+    with zeros after the last piece, where ``cu_seqlens`` ends.
 
     Documents without tokens take no room and do not appear.  Rows that repeat
     a document are packed again.
@@ -112,8 +113,9 @@ def _rows(pieces: list[tuple[int, int, np.ndarray]], row_tokens: int) -> pa.Reco
         out["doc_ids"].append(docs)
         out["doc_offsets"].append(offsets)
         out["cu_seqlens"].append(np.cumsum([0, *map(len, ids)]).tolist())
-        out["input_ids"].append(np.concatenate(ids).tobytes())
-        out["position_ids"].append(np.concatenate([np.arange(len(x), dtype="<u4") for x in ids]).tobytes())
+        padding = np.zeros(row_tokens - sum(map(len, ids)), "<u4")
+        out["input_ids"].append(np.concatenate([*ids, padding]).tobytes())
+        out["position_ids"].append(np.concatenate([*(np.arange(len(x), dtype="<u4") for x in ids), padding]).tobytes())
     kinds = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], names=list(out))
 
