@@ -37,10 +37,12 @@ def test_automaton_finds_just_its_words(tmp_path):
 
 def test_merging_equals_the_library(library):
     vocabulary, rng = word_bpe.WordVocabulary.read(PATH), random.Random(8)
-    for _ in range(2000):
-        word = "".join(rng.choice("aeinrstéł") for _ in range(rng.randrange(1, 40)))
-        assert np.frombuffer(vocabulary.merge(word.encode()), np.int32).tolist() == library.encode(
-            word, add_special_tokens=False).ids
+    for _ in range(200):
+        words = ["".join(rng.choice("aeinrstéł") for _ in range(rng.randrange(1, 40))) for _ in range(rng.randrange(40))]
+        want = [library.encode(w, add_special_tokens=False).ids for w in words]
+        raw = [w.encode() for w in words]
+        for found in ([vocabulary.merge(r) for r in raw], vocabulary.merge_all(raw), vocabulary.encode(raw)):
+            assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == want
 
 
 def test_texts_equal_the_library(spark, library, monkeypatch):
@@ -52,8 +54,8 @@ def test_texts_equal_the_library(spark, library, monkeypatch):
     texts += ["".join(rng.choice(odd) for _ in range(rng.randrange(40))) for _ in range(300)]
     docs = spark.createDataFrame([(f"d{i}", t, 1) for i, t in enumerate(texts)], "doc_id string, text string, decoded int")
     want = {f"d{i}": library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
-    for most in (0, 20, word_bpe.FREQUENT_WORDS):
-        monkeypatch.setattr(word_bpe.frequent_words, "__defaults__", (most,))
+    for one_in in (1, 20, word_bpe.FREQUENT_WORDS):
+        monkeypatch.setattr(word_bpe.frequent_words, "__defaults__", (one_in,))
         encoded = word_bpe.encode_words(docs, PATH)
         assert {r["doc_id"]: r["token_ids"] for r in encoded.collect()} == want
     decoded = {r["doc_id"]: r["decoded"] for r in word_bpe.decode_words(encoded, PATH).collect()}
@@ -62,5 +64,5 @@ def test_texts_equal_the_library(spark, library, monkeypatch):
 
 
 def test_frequent_words_count_every_text(spark):
-    docs = spark.createDataFrame([("b a",), ("b, c's",), (None,), ("B",)], "text string")
-    assert word_bpe.frequent_words(docs, word_bpe.WordVocabulary.read(PATH), 3) == ["b", "'s", ","]
+    docs = spark.createDataFrame([("b a",), ("b c's",), (None,), ("B",)], "text string")
+    assert word_bpe.frequent_words(docs, word_bpe.WordVocabulary.read(PATH), 3) == ["b"]

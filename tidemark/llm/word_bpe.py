@@ -15,6 +15,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark.llm.tables import read_table
+from tidemark.llm.tables import read_table, stored
 from tidemark.llm.word_automaton import WordAutomaton, compile_words
 from tidemark.session import new_run_folder
 
 VOCABULARY = "word_bpe_49k.json"
-# Words that the automaton holds; the rest is merged.
-FREQUENT_WORDS = 50_000
+# A word is frequent if it is at least one in so many; there can't be more such words than that.
+FREQUENT_WORDS = 500_000
+# Words of up to so many bytes are merged together, longer ones by themselves.
+SHORT_BYTES = 32
 # Strings that a worker remembers, and words that it counts before passing them on.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 60
 _POSITION = (1 << 32) - 1
+_NEVER = (1 << 63) - 1
 
 
 def byte_marks() -> list[str]:
@@ -59,6 +63,8 @@ class WordVocabulary:
         # For each mergeable pair: its rank and the token that it becomes.
         self.merges = {(tokens[a] << 32) | tokens[b]: (rank << 32) | tokens[a + b]
                        for rank, (a, b) in enumerate(model["merges"])}
+        ordered = sorted(self.merges.items())
+        self.pairs, self.joined = (np.array(x, np.int64) for x in zip(*ordered))
         self.special = {t["content"]: array("i", [t["id"]]).tobytes() for t in added}
         self.pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
 
@@ -93,6 +99,55 @@ class WordVocabulary:
                     heapq.heappush(waiting, (found >> 32) << 32 | left)
         return array("i", [x for x in ids if x >= 0]).tobytes()
 
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """The same for many short words, all of which advance by one merge at a time."""
+        if not words:
+            return []
+        size = np.array([len(w) for w in words])
+        begin = np.cumsum(size + 1) - size - 1
+        # Behind each word lies a mark that pairs with nothing.
+        letters = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)
+        ids = np.array(self.inner, np.int64)[letters]
+        ids[begin + size - 1] = np.array(self.last, np.int64)[letters[begin + size - 1]]
+        ids[begin + size] = _POSITION
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+
+        def ranked(at: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Rank and position of each pair in one number, and what it becomes."""
+            pair = left << 32 | right
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            known = self.pairs[found] == pair
+            joined = self.joined[found]
+            return np.where(known, joined >> 32 << 32 | at, _NEVER), joined & _POSITION
+
+        waiting, becomes = ranked(np.arange(len(ids) - 1), ids[:-1], ids[1:])
+        waiting, becomes = np.append(waiting, _NEVER), np.append(becomes, 0)
+        while True:
+            first = np.minimum.reduceat(waiting, begin)
+            i = first[first != _NEVER] & _POSITION
+            if not len(i):
+                break
+            j = after[i]
+            k = after[j]
+            ids[i], ids[j], waiting[j] = becomes[i], -1, _NEVER
+            after[i], before[k] = k, i
+            waiting[i], becomes[i] = ranked(i, ids[i], ids[k])
+            h = before[i]
+            i, h = i[h >= 0], h[h >= 0]
+            waiting[h], becomes[h] = ranked(h, ids[h], ids[i])
+        kept = ids >= 0
+        ends = np.cumsum(kept)
+        kept[begin + size] = False
+        out = ids[kept].astype(np.int32).tobytes()
+        # Each word's mark still counts in `ends`.
+        stops = ((ends[begin + size] - np.arange(1, len(words) + 1)) * 4).tolist()
+        return [out[a:b] for a, b in zip([0, *stops], stops)]
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as packed int32."""
+        short = iter(self.merge_all([w for w in words if len(w) <= SHORT_BYTES]))
+        return [next(short) if len(w) <= SHORT_BYTES else self.merge(w) for w in words]
+
 
 class TextSplitter:
     """Cuts a text into special tokens and pieces without blanks, and those into words."""
@@ -100,7 +155,11 @@ class TextSplitter:
     def __init__(self, vocabulary: WordVocabulary):
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
-        self.words = regex.compile(vocabulary.pattern).findall
+        self.find = regex.compile(vocabulary.pattern).findall
+
+    def words(self, piece: str) -> list[str]:
+        """The words of a piece; letters alone are one word."""
+        return [piece] if piece.isalpha() else self.find(piece)
 
     def pieces(self, text: str) -> Iterator[tuple[bool, list[str]]]:
         """Parts of the text in order: whether special, and the normalized pieces between blanks."""
@@ -125,29 +184,31 @@ class WordEncoder:
     def learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of pieces, whose words are looked up together and merged if they are not frequent."""
         words = {piece: self.split.words(piece) for piece in pieces}
-        distinct = list({w for some in words.values() for w in some})
+        distinct = list(set(chain.from_iterable(words.values())))
         raw = [w.encode() for w in distinct]
-        ids = {w: found.tobytes() if found is not None else self.vocabulary.merge(r)
-               for w, r, found in zip(distinct, raw, self.automaton.find(raw))}
+        found = self.automaton.find(raw)
+        merged = iter(self.vocabulary.encode([r for r, f in zip(raw, found) if f is None]))
+        ids = {w: next(merged) if f is None else f.tobytes() for w, f in zip(distinct, found)}
         return {piece: b"".join(map(ids.__getitem__, some)) for piece, some in words.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed int32."""
         parts = [list(self.split.pieces(text)) for text in texts]
-        new = {p for text in parts for special, some in text if not special for p in some} - self.known.keys()
-        found = self.learn(new)
-        if len(self.known) + len(found) > REMEMBERED:
+        pieces = set().union(*(some for text in parts for special, some in text if not special))
+        if len(self.known) + len(pieces) > REMEMBERED:
             self.known = {}
-            found = self.learn({p for text in parts for special, some in text if not special for p in some})
-        self.known |= {p: ids for p, ids in found.items() if len(p) <= REMEMBERED_CHARS}
-        long = {p: ids for p, ids in found.items() if len(p) > REMEMBERED_CHARS}
-        find = self.known.__getitem__ if not long else lambda p: long[p] if p in long else self.known[p]
-        return [b"".join([self.vocabulary.special[some[0]] if special else b"".join(map(find, some))
-                          for special, some in text]) for text in parts]
+        self.known |= self.learn(pieces - self.known.keys())
+        find = self.known.__getitem__
+        out = [b"".join([self.vocabulary.special[some[0]] if special else b"".join(map(find, some))
+                         for special, some in text]) for text in parts]
+        for piece in pieces:
+            if len(piece) > REMEMBERED_CHARS:
+                del self.known[piece]
+        return out
 
 
-def frequent_words(docs: DataFrame, vocabulary: WordVocabulary, most: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent words of all texts, at most `most`; of equally frequent ones, the first by name."""
+def frequent_words(docs: DataFrame, vocabulary: WordVocabulary, one_in: int = FREQUENT_WORDS) -> list[str]:
+    """The words that make up at least one in `one_in` of all words; so there are at most `one_in`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, pieces = TextSplitter(vocabulary), Counter()
@@ -171,8 +232,10 @@ def frequent_words(docs: DataFrame, vocabulary: WordVocabulary, most: int = FREQ
                     yield words()
         yield words()
 
-    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counted = stored(docs.select("text").mapInArrow(count, "word string, n long")
+                     .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "words")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    return [r["word"] for r in counted.where(F.col("n") * one_in >= total).select("word").collect()]
 
 
 def share_words(spark: SparkSession, words: dict[bytes, list[int]]) -> str:
@@ -207,13 +270,13 @@ def encode_words(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     Texts are normalized and put in lower case, and white space is dropped, as the
     vocabulary asks.  Special tokens in a text become their ids.  Null texts count
     as empty, and empty texts have no tokens.  Repeated rows stay, and other columns
-    are ignored.  `vocabulary_file` is read on the driver, as are at most
-    `FREQUENT_WORDS` words of the corpus.
+    are ignored.  `vocabulary_file` is read on the driver, which also compiles the
+    frequent words, of which there are at most `FREQUENT_WORDS`.
     """
     spark = docs.sparkSession
     vocabulary = WordVocabulary.read(vocabulary_file)
-    words = {w.encode(): np.frombuffer(vocabulary.merge(w.encode()), np.int32).tolist()
-             for w in frequent_words(docs, vocabulary)}
+    frequent = [w.encode() for w in frequent_words(docs, vocabulary)]
+    words = {w: np.frombuffer(ids, np.int32).tolist() for w, ids in zip(frequent, vocabulary.encode(frequent))}
     name, shared = share_words(spark, words), spark.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
