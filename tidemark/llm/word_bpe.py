@@ -35,7 +35,7 @@ FREQUENT_WORDS = 500_000
 # Words of up to so many bytes are merged together, longer ones by themselves.
 SHORT_BYTES = 32
 # Strings that a worker remembers, and words that it counts before passing them on.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 60
+REMEMBERED, REMEMBERED_CHARS = 300_000, 60
 _POSITION = (1 << 32) - 1
 _NEVER = (1 << 63) - 1
 
