@@ -613,7 +613,7 @@ def profile_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _roles(df: DataFrame) -> profile.ColumnRoles:
-    return profile.ColumnRoles.of(profile.infer_column_roles(df))
+    return profile.ColumnRoles.of(profile.infer_column_roles(df), df)
 
 
 def profile_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -637,33 +637,22 @@ def profile_outliers_approx(spark: SparkSession, root: str) -> DataFrame:
     fences = profile.quartile_fences(df, _roles(df), exact=False)
     rows = fences.collect()
     if not rows:
-        return fences.select("column_name", "n_values", "q1", "q3", "lo", "hi",
-                             F.lit(0).cast("bigint").alias("n_outliers"))
-    counts = profile.count_outside(df, rows)
-    return fences.join(counts, "column_name").select(
-        "column_name", "n_values", "q1", "q3", "lo", "hi", "n_outliers")
-
-
-def profile_report(spark: SparkSession, root: str, name: str = PROFILED_TABLE):
-    """Issues (with suggested fixes) and scorecard of a profiled table."""
-    df = profiled_table(spark, root, name)
-    roles = _roles(df)
-    issues = profile.profile_issues(
-        profile.profile_missing(df), profile.profile_duplicates(df),
-        profile.profile_invalid_dates(df, roles),
-        profile.profile_outliers(df, _fences(df, roles)))
-    return issues, profile.scorecard(df, issues)
+        return fences.select("*", F.lit(0).cast("bigint").alias("n_outliers"))
+    return profile.count_outside(df, rows)
 
 
 def scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return profile_report(spark, root)[1]
+    return profile.profile_report(profiled_table(spark, root)).scorecard
 
 
 def profile_table(spark: SparkSession, root: str, export_to: str | None = None) -> DataFrame:
-    """Generic triage: one ordered issue list with suggested fixes.  With
-    ``export_to`` the issues are also written there as headered CSV."""
-    issues, _ = profile_report(spark, root)
-    ordered = issues.orderBy("row_no", "Code")
-    if export_to:
-        write_csv(csv_text_columns(ordered), export_to)
+    """Generic triage: one ordered issue list with suggested fixes.
+
+    The issues and the scorecard are also written as headered CSV, below `export_to`
+    or a new folder of this run."""
+    report = profile.profile_report(profiled_table(spark, root))
+    ordered = report.issues.orderBy("row_no", "Code")
+    target = export_to or new_run_folder(spark, "profiles")
+    write_csv(csv_text_columns(ordered), f"{target}/issues")
+    write_csv(csv_text_columns(report.scorecard), f"{target}/scorecard")
     return ordered
