@@ -18,8 +18,8 @@ rows decide the outcome:
 The merged log, clean tables (flags recomputed from the merged log), the
 duplicates audit, record counts, fingerprint and run info are written as a
 new run of the bundle and committed last, so a failed run leaves the previous
-bundle readable.  Old input files are recognised by name and size and are not
-read again; only new files are hashed.  When an old file changed, vanished,
+bundle readable.  Old input files are recognised by name, size and time of writing and
+are not read again; only new files, and files written again at the same size, are hashed.  When an old file changed, vanished,
 or a new file sorts before an old one, history itself changed and the run
 falls back to a full audit.
 """
@@ -57,15 +57,21 @@ def _new_files(spark: SparkSession, root: str, stored: DataFrame) -> dict[str, l
     """New input files per table (full paths, name order).  The listing is
     one row per file, so it is brought to the driver."""
     tables = [*[s.source.name for s in SPECS], MASTER_TABLE]
-    listing = {(r.table, r.file_name): (r.n_bytes, r.path)
-               for r in file_listing(spark, root, tables).collect()}
-    known = {(r.table, r.file_name): r.n_bytes
+    listing = {(r.table, r.file_name): r for r in file_listing(spark, root, tables).collect()}
+    known = {(r.table, r.file_name): r
              for r in stored.where(F.col("file_name") != "*").collect()}
-    for key, size in known.items():
-        if key not in listing or listing[key][0] != size:
+    rewritten: dict[str, list[str]] = {}
+    for key, old in known.items():
+        now = listing.get(key)
+        if now is None or now.n_bytes != old.n_bytes:
             raise HistoryChanged(f"stored input file {key[1]} changed or vanished")
+        if now.modified != old.modified:
+            rewritten.setdefault(key[0], []).append(now.path)
+    for r in file_digests_of(spark, root, rewritten).collect() if rewritten else ():
+        if r.sha256 != known[r.table, r.file_name].sha256:
+            raise HistoryChanged(f"stored input file {r.file_name} was written again")
     out: dict[str, list[str]] = {}
-    for (table, name), (_, path) in sorted(listing.items()):
+    for (table, name), path in sorted((key, r.path) for key, r in listing.items()):
         if (table, name) in known:
             continue
         if table == MASTER_TABLE:
@@ -91,8 +97,7 @@ def _load_new(spark: SparkSession, spec: TableSpec, paths: list[str], base: int)
     check_schema(raw, spec.source.schema, spec.source.name)
     ordered = with_source_order(spark, raw, len(paths))
     ordered = ordered.withColumn("row_no", F.col("row_no") + F.lit(base))
-    cols = spec.source.columns
-    return clean_loaded_values(ordered.select(*cols, "row_no"), spec.source.schema), ordered
+    return clean_loaded_values(ordered, spec.source.schema), ordered
 
 
 def _issue_rows(spec: TableSpec, df: DataFrame, rules: set[str] | None,
@@ -120,10 +125,12 @@ class TableIncrement:
         self.old_clean = bundle.read("clean", name)
         self.old_log = bundle.exception_log().where(F.col("Sheet") == spec.sheet)
         loaded, self.raw_new = _load_new(spark, spec, paths, base)
-        cols = spec.source.columns
-        keyed = loaded.withColumn("_key", row_key(cols, spec.source.schema))
+        cols = sorted(data_columns(loaded))
+        if not set(data_columns(loaded)) == set(data_columns(bundle.read("raw", name))) <= set(self.old_clean.columns):
+            raise HistoryChanged(f"the columns of {name} changed")
+        keyed = loaded.withColumn("_key", row_key(cols, loaded.schema))
         firsts = keyed.groupBy("_key").agg(F.min("row_no").alias("_new_first"))
-        old_keys = (self.old_clean.select(row_key(cols, spec.source.schema).alias("_key"),
+        old_keys = (self.old_clean.select(row_key(cols, loaded.schema).alias("_key"),
                                           F.col("row_no").alias("_old_first"))
                     .join(firsts.select("_key"), "_key", "left_semi"))
         marked = (keyed.join(firsts, "_key").join(old_keys, "_key", "left")
@@ -224,11 +231,14 @@ def incremental_audit(spark: SparkSession, root: str, out_root: str | None = Non
     counts = {r.Sheet: r.Record_Count for r in bundle.read("record_counts").collect()}
     master = spark.read.parquet(table_path(root, MASTER_TABLE))
     check_schema(master, MASTER_SCHEMA, MASTER_TABLE)
+    try:
+        increments = {name: TableIncrement(spark, SPEC_BY_NAME[name], bundle,
+                                           master if SPEC_BY_NAME[name].entity_col else None,
+                                           paths, int(counts.get(SPEC_BY_NAME[name].sheet, 0)))
+                      for name, paths in new.items()}
+    except HistoryChanged:
+        return write_audit_bundle(MineAudit(spark, root), out_root, clock)
     writer = BundleWriter(spark, out_root, new_run_id(clock))
-    increments = {name: TableIncrement(spark, SPEC_BY_NAME[name], bundle,
-                                       master if SPEC_BY_NAME[name].entity_col else None,
-                                       paths, int(counts.get(SPEC_BY_NAME[name].sheet, 0)))
-                  for name, paths in new.items()}
     try:
         logs = []
         old_log = bundle.exception_log()

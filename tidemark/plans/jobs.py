@@ -323,7 +323,7 @@ deidentify_access = _deidentify("access_control")
 
 def fingerprint_inputs(spark: SparkSession, root: str) -> DataFrame:
     """SHA-256 of every input file of the ten tables and of the whole set."""
-    return input_fingerprint(MineAudit.for_root(spark, root))
+    return input_fingerprint(MineAudit.for_root(spark, root)).drop("modified")
 
 
 # Reference SQL (DuckDB): loaded rows per log, exact repeats included.

@@ -23,7 +23,7 @@ from tidemark.plans.run import MineAudit, publish_log, removed_copies
 from tidemark.session import scratch_root
 from tidemark.sources.bundle import BundleWriter, new_run_id
 from tidemark.sources.fingerprint import fingerprint_inputs
-from tidemark.sources.tables import read_raw
+from tidemark.sources.tables import data_columns, read_raw
 
 # Helper columns a clean table keeps: privacy tags (and, per log, whether
 # its asset name was recognised).
@@ -149,8 +149,8 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
                 "Record_ID", "Code", F.col("row_no"),
                 F.col("rule").alias("_rule"))
             clean = attach_flags(a.annotated, spec.id_col, with_rule_order(sheet_log))
-            keep = [c for c in clean.columns if not c.startswith("_") or c in KEPT_HELPERS
-                    or c == f"_{spec.entity_col}_known"]
+            own = {*data_columns(a.loaded), *KEPT_HELPERS, f"_{spec.entity_col}_known"}
+            keep = [c for c in clean.columns if not c.startswith("_") or c in own]
             writer.write(clean.select(*keep), "clean", name)
 
         per_log(write_tables, names)

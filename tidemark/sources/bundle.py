@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Version of the bundle layout; a reader never reuses a run of another layout.
-LAYOUT = "2"
+LAYOUT = "3"
 
 OUTPUTS = ("exception_log", "duplicates_removed", "run_info", "record_counts", "fingerprint")
 

@@ -23,6 +23,11 @@ def _relative(spark: SparkSession, root: str) -> F.Column:
     return F.expr(f"substring(path, {len(base) + 2})")
 
 
+def _modified() -> F.Column:
+    """When a file was last written, in microseconds."""
+    return F.unix_micros("modificationTime").alias("modified")
+
+
 def folder_state(spark: SparkSession, root: str) -> tuple:
     """Changes whenever a file below `root` is added, removed or written again."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
@@ -32,7 +37,7 @@ def folder_state(spark: SparkSession, root: str) -> tuple:
 
 def file_digests(spark: SparkSession, root: str, tables: list[str],
                  suffix: str = ".parquet") -> DataFrame:
-    """One row per stored file of the tables: table, file_name, n_bytes, sha256."""
+    """One row per stored file of the tables: table, file_name, n_bytes, sha256, modified."""
     parts = []
     for t in tables:
         files = (spark.read.format("binaryFile")
@@ -40,13 +45,13 @@ def file_digests(spark: SparkSession, root: str, tables: list[str],
                  .load(f"{root.rstrip('/')}/{t}{suffix}"))
         parts.append(files.select(F.lit(t).alias("table"), _relative(spark, root).alias("file_name"),
                                   F.col("length").cast("bigint").alias("n_bytes"),
-                                  F.sha2(F.col("content"), 256).alias("sha256")))
+                                  F.sha2(F.col("content"), 256).alias("sha256"), _modified()))
     return union_all(parts)
 
 
 def file_listing(spark: SparkSession, root: str, tables: list[str],
                  suffix: str = ".parquet") -> DataFrame:
-    """One row per stored file: table, file_name, n_bytes, path.  File
+    """One row per stored file: table, file_name, n_bytes, path, modified.  File
     contents are not read (the source prunes the unused content column)."""
     parts = []
     for t in tables:
@@ -54,18 +59,18 @@ def file_listing(spark: SparkSession, root: str, tables: list[str],
                  .option("recursiveFileLookup", "true")
                  .load(f"{root.rstrip('/')}/{t}{suffix}"))
         parts.append(files.select(F.lit(t).alias("table"), _relative(spark, root).alias("file_name"),
-                                  F.col("length").cast("bigint").alias("n_bytes"), "path"))
+                                  F.col("length").cast("bigint").alias("n_bytes"), "path", _modified()))
     return union_all(parts)
 
 
 def file_digests_of(spark: SparkSession, root: str, paths: dict[str, list[str]]) -> DataFrame:
-    """Digests of the listed files only: table, file_name, n_bytes, sha256."""
+    """Digests of the listed files only, with the columns of `file_digests`."""
     parts = []
     for t, files in paths.items():
         df = spark.read.format("binaryFile").load(*files)
         parts.append(df.select(F.lit(t).alias("table"), _relative(spark, root).alias("file_name"),
                                F.col("length").cast("bigint").alias("n_bytes"),
-                               F.sha2(F.col("content"), 256).alias("sha256")))
+                               F.sha2(F.col("content"), 256).alias("sha256"), _modified()))
     return union_all(parts)
 
 
@@ -75,8 +80,8 @@ def set_digest(files: DataFrame) -> DataFrame:
     ordered = F.array_sort(F.collect_list(F.struct("file_name", "sha256")))
     text = F.array_join(F.transform(ordered, lambda s: F.concat(s["sha256"], F.lit("\n"))), "")
     return files.agg(F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
-                     F.sha2(text, 256).alias("sha256")).select(
-        F.lit("*").alias("table"), F.lit("*").alias("file_name"), "n_bytes", "sha256")
+                     F.sha2(text, 256).alias("sha256"), F.max("modified").alias("modified")).select(
+        F.lit("*").alias("table"), F.lit("*").alias("file_name"), "n_bytes", "sha256", "modified")
 
 
 def fingerprint_inputs(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
