@@ -14,7 +14,7 @@ from tidemark.functions.frames import union_all
 from tidemark.functions.text import strip as strip_text
 from tidemark.functions.timestamps import is_unparsed, parse_timestamp
 from tidemark.operators import citations as citations_ops
-from tidemark.operators import profile, ranking, reports
+from tidemark.operators import history, profile, ranking, reports
 from tidemark.operators import reviews as reviews_ops
 from tidemark.operators.entities import entity_lookup
 from tidemark.operators.flags import attach_flags
@@ -29,7 +29,7 @@ from tidemark.plans.lineage import (RUN_INFO_FIELDS, bundle_root, input_fingerpr
 from tidemark.plans.lineage import record_counts as lineage_record_counts
 from tidemark.plans.mining import COURSE_CODE_RECODE, LABELS, RULE_ORDER, SPEC_BY_NAME, SPECS
 from tidemark.plans.run import MineAudit, duplicates_frame
-from tidemark.session import new_run_folder
+from tidemark.session import new_run_folder, scratch_root
 from tidemark.sources.bundle import AuditBundle, latest_run, read_audit_bundle
 from tidemark.sources.csv import csv_text_columns, read_csv_text, write_csv
 from tidemark.sources.tables import NULL_TOKENS, data_columns, table_path
@@ -510,6 +510,24 @@ def review_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return reviews_ops.review_status_counts(review_state(spark, root))
 
 
+def review_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every review of every flag in order, with who set the present status."""
+    scratch_root(spark)
+    return reviews_ops.review_history(spark.read.parquet(table_path(root, "review_log")))
+
+
+# ---------------------------------------------------------------- audit history
+
+def issue_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Each issue's first and last run, its returns, and whether it is still open."""
+    return history.issue_lifecycle(spark.read.parquet(table_path(root, "audit_history")))
+
+
+def quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Issues and rates per log and code, run by run for each input folder."""
+    return history.quality_trend(spark.read.parquet(table_path(root, "audit_history")))
+
+
 # ---------------------------------------------------------------- evidence
 
 def _known_ids(run: MineAudit) -> DataFrame:
