@@ -14,7 +14,7 @@ from tidemark.plans.mining import MASTER_TABLE, SPECS
 from tidemark.plans.run import MineAudit
 from tidemark.plans.lineage import write_audit_bundle
 from tidemark.operators.reviews import REVIEW_FIELDS, REVIEW_KEY, latest_reviews
-from tidemark.streaming.jobs import dedupe_stream, delay_stream, review_stream
+from tidemark.streaming.jobs import ORPHAN_SCHEMA, dedupe_stream, delay_stream, orphan_stream, review_stream
 
 LOG = ["Sheet", "Record_ID", "row_no", "rule", "Code", "Issue", "Detail"]
 
@@ -135,3 +135,24 @@ def test_streamed_review_state_equals_latest_reviews(spark, staged):
                                              F.col("reviewed_at").cast("timestamp_ntz")))
     want = want.select(*REVIEW_KEY, *REVIEW_FIELDS)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_streamed_orphans_are_reported_once_across_restarts(spark, tmp_path):
+    # Made-up reviews: copies arrive in both files, keys differ from the log by case or space.
+    log = spark.createDataFrame([("Delays", "D1", "R05"), ("Delays", "D2", "R06")], "Sheet string, Record_ID string, rule string")
+    schema = ("review_id bigint, dataset string, Sheet string, Record_ID string, rule string, review_seq bigint, "
+              "Status string, Reviewer string, Note string, reviewed_at timestamp_ntz")
+    row = lambda n, data, record, rule="R05": (n, data, "Delays", record, rule, 1, "Open", None, None, None)
+    first = [row(1, "mine", "D1"), row(2, "mine", "d1"), row(3, "mine", "D9"), row(3, "mine", "D9"), row(4, "other", "D9")]
+    second = [row(3, "mine", "D9"), row(5, "mine", "D1 "), row(6, "mine", "D2"), row(7, "mine", "D2", "R06"), first[0]]
+    files = []
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        files += [str(f) for f in (tmp_path / f"part{i}").glob("*.parquet")]
+    root, folder = str(tmp_path / "in"), str(tmp_path / "out")
+    reported = []
+    for upto in (1, 2, 2):
+        place(files, f"{root}/exception_reviews.parquet", upto)
+        store = orphan_stream(spark, root, folder, log, "mine")
+        reported.append(sorted(r.review_id for r in store.read("orphans", ORPHAN_SCHEMA).collect()))
+    assert reported == [[2, 3], [2, 3, 5, 6], [2, 3, 5, 6]]

@@ -35,7 +35,7 @@ from tidemark.functions.text import detail
 from tidemark.operators.dedupe import row_key
 from tidemark.operators.flags import attach_flags
 from tidemark.plans.audit import issue_array, standardize
-from tidemark.plans.lineage import (bundle_root, iso_utc, run_info_fields, run_info_row,
+from tidemark.plans.lineage import (bundle_root, iso_utc, run_info_fields, run_info_row, utc_now,
                                     with_rule_order, write_audit_bundle)
 from tidemark.plans.mining import (MASTER_SCHEMA, MASTER_TABLE, RULE_ORDER, SPECS, SPEC_BY_NAME,
                                    rules_version)
@@ -238,7 +238,8 @@ def incremental_audit(spark: SparkSession, root: str, out_root: str | None = Non
                       for name, paths in new.items()}
     except HistoryChanged:
         return write_audit_bundle(MineAudit(spark, root), out_root, clock)
-    writer = BundleWriter(spark, out_root, new_run_id(clock))
+    now = (clock or utc_now)()
+    writer = BundleWriter(spark, out_root, new_run_id(spark, out_root, now))
     try:
         logs = []
         old_log = bundle.exception_log()
@@ -272,9 +273,9 @@ def incremental_audit(spark: SparkSession, root: str, out_root: str | None = Non
             file_digests_of(spark, root, {t: p for t, p in new.items()}))
         fp_path = writer.write(files.unionByName(set_digest(files)), "fingerprint")
         info = run_info_row(spark.read.parquet(counts_path), written_log,
-                            spark.read.parquet(fp_path), root, len(SPECS), clock)
+                            spark.read.parquet(fp_path), root, len(SPECS), lambda: now)
         writer.write(run_info_fields(info), "run_info")
-        writer.commit(iso_utc(clock))
+        writer.commit(iso_utc(lambda: now))
     finally:
         for inc in increments.values():
             inc.release()
@@ -288,4 +289,4 @@ def incremental_audit_table_set(spark: SparkSession, root: str) -> DataFrame:
     run_dir = incremental_audit(spark, root)
     order = F.create_map(*[x for k, v in RULE_ORDER.items() for x in (F.lit(k), F.lit(v))])
     log = spark.read.parquet(f"{run_dir}/exception_log")
-    return log.orderBy("Sheet", "Record_ID", F.try_element_at(order, F.col("rule")), "row_no")
+    return log.orderBy("Sheet", "Record_ID", F.try_element_at(order, F.col("rule")), "row_no", "Detail")

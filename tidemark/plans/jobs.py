@@ -28,9 +28,10 @@ from tidemark.plans.lineage import (RUN_INFO_FIELDS, bundle_root, input_fingerpr
                                     run_info_row, write_audit_bundle)
 from tidemark.plans.lineage import record_counts as lineage_record_counts
 from tidemark.plans.mining import COURSE_CODE_RECODE, LABELS, RULE_ORDER, SPEC_BY_NAME, SPECS
-from tidemark.plans.run import MineAudit, duplicates_frame
+from tidemark.plans.run import EXCEPTION_LOG_COLUMNS, MineAudit, duplicates_frame
 from tidemark.session import new_run_folder, scratch_root
-from tidemark.sources.bundle import AuditBundle, latest_run, read_audit_bundle
+from tidemark.sources.bundle import AuditBundle, latest_run
+from tidemark.sources.bundle import read_audit_bundle as open_bundle
 from tidemark.sources.csv import csv_text_columns, read_csv_text, write_csv
 from tidemark.sources.tables import NULL_TOKENS, data_columns, table_path
 
@@ -422,13 +423,52 @@ def audit_table_set(spark: SparkSession, root: str, clock=None) -> DataFrame:
     run = MineAudit.for_root(spark, root)
     run_dir = write_audit_bundle(run, bundle_root(spark, root), clock)
     log = spark.read.parquet(f"{run_dir}/exception_log")
-    return log.orderBy("Sheet", "Record_ID", rule_position(F.col("rule")), "row_no")
+    return log.orderBy("Sheet", "Record_ID", rule_position(F.col("rule")), "row_no", "Detail")
+
+
+def written_bundle(spark: SparkSession, root: str) -> AuditBundle:
+    """The latest stored bundle of ``root`` as it is; the first call writes one."""
+    out = bundle_root(spark, root)
+    if latest_run(spark, out) is None:
+        write_audit_bundle(MineAudit.for_root(spark, root), out)
+    return open_bundle(spark, out)
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Headline numbers of the up-to-date committed bundle for ``root``, read
-    back from storage; missing or unreadable lineage gives null totals."""
-    return bundle_report(current_bundle(spark, root))
+    """Headline numbers of the latest stored bundle for ``root``, without a new audit;
+    missing or unreadable lineage gives null totals."""
+    return bundle_report(written_bundle(spark, root))
+
+
+# Names under which a bundle's run info is reported.
+INFO_LABELS = dict(zip(RUN_INFO_FIELDS, ("Cleaning_Version", "Run_Timestamp_UTC", "Input_File", "Input_SHA256",
+                                         "Total_Sheets", "Total_Raw_Records", "Total_Exceptions_Logged")))
+
+
+def stored_parts(bundle: AuditBundle) -> DataFrame:
+    """Exception log, record counts and run info of a bundle, stacked as ``part``.
+
+    A bundle without run info or counts has no rows of that part; one without an
+    exception log is an error."""
+    labels = F.create_map(*[F.lit(x) for pair in INFO_LABELS.items() for x in pair])
+    parts = [bundle.exception_log().select(F.lit("exception").alias("part"), *EXCEPTION_LOG_COLUMNS)]
+    counts, info = bundle.find("record_counts"), bundle.run_info()
+    if counts is not None:
+        parts.append(counts.select(F.lit("count").alias("part"), "Sheet", "Record_Count"))
+    if info is not None:
+        parts.append(info.select(F.lit("info").alias("part"), F.coalesce(labels[F.col("Field")], "Field").alias("Field"),
+                                 F.col("Value").cast("string").alias("Value")))
+    empty = bundle.spark.createDataFrame([], "part string, Sheet string, Record_ID string, row_no long, rule string, "
+                                             "Code string, Issue string, Detail string, Record_Count long, Field string, "
+                                             "Value string")
+    for part in parts:
+        empty = empty.unionByName(part, allowMissingColumns=True)
+    return empty
+
+
+def read_audit_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """The latest stored bundle of ``root`` for reporting, read without auditing again."""
+    return stored_parts(written_bundle(spark, root))
 
 
 def bundle_report(bundle: AuditBundle) -> DataFrame:

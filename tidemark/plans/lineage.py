@@ -117,7 +117,8 @@ def per_log(fn, names: list[str]) -> list:
 def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
     """Audit every log of ``run`` and write the whole bundle; returns its run folder."""
     spark = run.spark
-    writer = BundleWriter(spark, out_root, new_run_id(clock))
+    now = (clock or utc_now)()
+    writer = BundleWriter(spark, out_root, new_run_id(spark, out_root, now))
     cached = []
     try:
         for name in run.tables:
@@ -158,9 +159,9 @@ def write_audit_bundle(run: MineAudit, out_root: str, clock=None) -> str:
         counts_path = writer.write(record_counts(run), "record_counts")
         fp_path = writer.write(input_fingerprint(run), "fingerprint")
         info = run_info_row(spark.read.parquet(counts_path), written_log,
-                            spark.read.parquet(fp_path), run.root, len(run.tables), clock)
+                            spark.read.parquet(fp_path), run.root, len(run.tables), lambda: now)
         writer.write(run_info_fields(info), "run_info")
-        writer.commit(iso_utc(clock))
+        writer.commit(iso_utc(lambda: now))
     finally:
         for df in cached:
             df.unpersist()

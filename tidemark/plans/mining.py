@@ -8,6 +8,7 @@ classes and the rule catalogue R01-R37.
 from __future__ import annotations
 
 import hashlib
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -467,11 +468,18 @@ RULE_NAMES = [f"R{i:02d}" for i in range(1, 38)]
 RULE_ORDER = rule_order(RULE_NAMES)
 
 
+# Modules whose code decides what the audit finds.
+RULE_MODULES = ("functions.text", "functions.timestamps", "operators.dedupe", "operators.entities", "operators.identity",
+                "operators.sequence", "operators.standardize", "plans.audit", "plans.mining", "plans.spec", "sources.tables")
+
+
 def rules_version() -> str:
-    """Version of the rule set: changes whenever any rule text or parameter does."""
-    text = "\n".join(
-        f"{s.sheet}|{','.join(s.date_cols)}|{s.entity_col}|"
-        + "|".join(f"{r.name}:{r.code}:{r.text}" for r in s.rules())
-        for s in SPECS)
-    text += f"\n{sorted(LABELS.items())}{COURSE_CODE_RECODE}{EXPECTED_UNITS}"
-    return "mine-rules-1." + hashlib.sha256(text.encode()).hexdigest()[:12]
+    """Version of the rule set: the digest of all code that decides what is an issue.
+
+    So it changes with any predicate, factor, date layout, label or null token.
+    """
+    digest = hashlib.sha256()
+    for name in RULE_MODULES:
+        spec = find_spec(f"tidemark.{name}")
+        digest.update(spec.loader.get_source(spec.name).encode())
+    return "mine-rules-2." + digest.hexdigest()[:12]

@@ -21,9 +21,10 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 # Version of the bundle layout; a reader never reuses a run of another layout.
@@ -32,9 +33,11 @@ LAYOUT = "3"
 OUTPUTS = ("exception_log", "duplicates_removed", "run_info", "record_counts", "fingerprint")
 
 
-def new_run_id(clock=None) -> str:
-    now = (clock or (lambda: datetime.now(timezone.utc)))()
-    return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+def new_run_id(spark: SparkSession, out_root: str, now: datetime) -> str:
+    """An id that sorts after those of all committed runs, also when clocks stand still."""
+    last = latest_run(spark, out_root)
+    number = int(last[1:9]) + 1 if last and last[0] == "r" else 1
+    return f"r{number:08d}-{now:%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
@@ -88,13 +91,17 @@ class AuditBundle:
     def exception_log(self) -> DataFrame:
         return self.read("exception_log")
 
-    def run_info(self) -> DataFrame | None:
-        """Field/Value rows, or None when the run info is missing."""
+    def find(self, *parts: str) -> DataFrame | None:
+        """An output that readers can do without, or None when it is missing."""
         try:
-            return self.read("run_info")
-        except Exception:  # missing lineage is tolerated by readers
+            return self.read(*parts)
+        except AnalysisException:
             return None
 
+    def run_info(self) -> DataFrame | None:
+        """Field/Value rows, or None when the run info is missing."""
+        return self.find("run_info")
+
 
 def read_audit_bundle(spark: SparkSession, out_root: str) -> AuditBundle:
     run = latest_run(spark, out_root)
