@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import keeps_only_result, read_table, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
@@ -135,6 +135,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long")
 
 
+@keeps_only_result
 def near_copies(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
     """One row per row of `docs`: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 

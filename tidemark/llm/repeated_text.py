@@ -16,12 +16,15 @@ from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm.suffix_groups import suffix_array
-from tidemark.llm.tables import read_table, stored
+from tidemark.llm.tables import keeps_only_result, read_table, stored
 
 SPAN, ANCHOR = 200, 100
 REACH = SPAN - ANCHOR  # how far a string may begin before its anchor
@@ -130,73 +133,123 @@ def _runs(starts: list[int]) -> list[int]:
     return np.stack([found[np.concatenate([[0], cut + 1])], found[np.concatenate([cut, [-1]])]], 1).ravel().tolist()
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs`: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
+KEY = ["doc_id", "version"]
 
-    Each byte goes that a string of SPAN bytes covers which also starts anywhere
-    else in `docs`, in the same text included.  ``n_spans`` counts the runs of
-    removed bytes and ``kept`` holds the other bytes.  Null texts count as
-    empty.  ``doc_id`` must be unique; texts shorter than SPAN stay whole.
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a ``version`` that tells rows of one ``doc_id`` with different texts apart."""
+    twice = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "doc_id", F.lit(True).alias("again")), "repeats")
+    version = F.when(F.col("again"), F.xxhash64("text")).otherwise(F.lit(0))
+    return docs.join(twice, "doc_id", "left").withColumn("version", version).drop("again")
+
+
+@keeps_only_result
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """For each text that holds repeated strings, where they start and end: arrays ``starts`` and ``ends``.
+
+    `docs` has ``doc_id``, ``version`` and ``text``.  Spans may overlap.
     """
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for k in range(0, len(frame), 500):
                 rows = []
-                for doc, text in zip(frame["doc_id"][k:k + 500], frame["text"][k:k + 500]):
-                    raw = (text or "").encode()
+                for doc, version, text in frame[[*KEY, "text"]].iloc[k:k + 500].itertuples(index=False, name=None):
+                    raw = text.encode()
                     at, h, before, after = anchors(raw)
                     start = at - before
                     rows.append(pd.DataFrame({
-                        "doc_id": doc, "start": start, "lead": before, "size": before + after,
+                        "doc_id": doc, "version": version, "start": start, "lead": before, "size": before + after,
                         "anchor": h.view(np.int64),
                         "context": np.array([xxhash.xxh3_64_intdigest(raw[i:j], k) for i, j, k in zip(
                             start.tolist(), (at + after).tolist(), before.tolist())], np.uint64).view(np.int64)}))
                 yield pd.concat(rows)
 
-    found = stored(docs.select("doc_id", "text").where(F.octet_length("text") >= SPAN)
-                   .mapInPandas(find, "doc_id long, start long, lead int, size int, anchor long, context long"),
-                   "repeats")
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long"
+    found = stored(docs.select(*KEY, "text").where(F.octet_length("text") >= SPAN).mapInPandas(
+        find, f"{key}, start int, lead short, size short, anchor long, context long"), "repeats")
     again = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("x"),
                                          F.max("context").alias("y"))
              .where("n > 1").select("anchor", F.expr("x <> y").alias("mixed")))
     marked = stored(found.join(again, "anchor"), "repeats")
     kinds = stored(marked.where("mixed").groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("doc_id", "start", "lead", "size")).alias("first")), "repeats")
+        F.min(F.struct(*KEY, "start", "lead", "size")).alias("first")), "repeats")
     runs = stored(_told_apart(kinds, docs), "repeats")
 
-    whole = marked.where("not mixed").select("doc_id", "start", "size", F.lit(None).cast("array<long>").alias("runs"))
-    partly = marked.where("mixed").join(runs, ["anchor", "context"]).select("doc_id", "start", "size", "runs")
-    covered = whole.unionAll(partly).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "size", "runs")).alias("covered"))
+    whole = marked.where("not mixed").select(*KEY, F.col("start").alias("a"), (F.col("start") + F.col("size")).alias("b"))
+    # Runs are flat pairs: first and last start of repeated strings in the surroundings.
+    partly = marked.where("mixed").join(runs, ["anchor", "context"]).select(*KEY, "start", F.inline(F.expr(
+        "transform(sequence(0, size(runs) - 2, 2), i -> struct(runs[i] as low, runs[i + 1] as high))"))).select(
+        *KEY, (F.col("start") + F.col("low")).cast("int").alias("a"),
+        (F.col("start") + F.col("high") + SPAN).cast("int").alias("b"))
+    return whole.unionAll(partly).groupBy(*KEY).agg(F.collect_list("a").alias("starts"), F.collect_list("b").alias("ends"))
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs`: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
+
+    Each byte goes that a string of SPAN bytes covers which also starts anywhere
+    else in `docs`, in the same text included.  ``n_spans`` counts the runs of
+    removed bytes and ``kept`` holds the other bytes.  Null texts count as
+    empty, and texts shorter than SPAN stay whole.  Rows may share a ``doc_id``; a
+    repeated row repeats every string of its text.  An empty table gives no rows.
+    """
+    keyed = _keyed(docs.select("doc_id", "text"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [_cut((text or "").encode(), [] if spans is None else spans)
-                    for text, spans in zip(frame["text"], frame["covered"])]
+            rows = [_cut((text or "").encode(), starts, ends)
+                    for text, starts, ends in zip(frame["text"], frame["starts"], frame["ends"])]
             yield pd.DataFrame({"doc_id": frame["doc_id"]}).assign(
                 **{name: [row[i] for row in rows] for i, name in enumerate(("n_bytes", "n_removed", "n_spans", "kept"))})
 
-    return docs.select("doc_id", "text").join(covered, "doc_id", "left").mapInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "starts", "ends").mapInPandas(
+        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def _cut(raw: bytes, spans) -> tuple[int, int, int, bytes]:
-    change = np.zeros(len(raw) + 1, np.int32)
-    for span in spans:
-        base = span["start"]
-        if span["runs"] is None:
-            pairs = [(base, base + span["size"])]
-        else:
-            ends = [int(x) + base for x in span["runs"]]
-            pairs = [(a, b + SPAN) for a, b in zip(ends[::2], ends[1::2])]
-        for a, b in pairs:
-            change[a] += 1
-            change[b] -= 1
-    gone = np.cumsum(change[:-1]) > 0
-    starts = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()) if len(gone) else 0
-    return len(raw), int(gone.sum()), starts, np.frombuffer(raw, np.uint8)[~gone].tobytes()
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """`docs` with all its columns, and texts without the strings that `remove_repeats` finds.
+
+    Rows of which nothing is left go; null and empty texts stay.  A cut can split a
+    character, and what is left of it becomes a replacement mark.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    keyed = _keyed(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[
+        F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(others)]).alias("others")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i in np.flatnonzero(batch.column("starts").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                starts, ends = (batch.column(c)[i].values.to_numpy() for c in ("starts", "ends"))
+                texts[i] = _cut(texts[i].encode(), starts, ends)[3].decode(errors="replace") or None
+            left = pa.array(texts, pa.string())
+            whole = pa.RecordBatch.from_arrays([batch.column("doc_id"), left, batch.column("others")],
+                                               names=["doc_id", "text", "others"])
+            yield whole.filter(pc.or_(left.is_valid(), batch.column("starts").is_null()))
+
+    joined = keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "others", "starts", "ends")
+    schema = StructType([f for f in joined.schema if f.name in ("doc_id", "text", "others")])
+    places = {c: F.col("others")[f"_{i}"] for i, c in enumerate(others)}
+    return joined.mapInArrow(cut, schema).select(*[places[c].alias(c) if c in places else F.col(c)
+                                                   for c in docs.columns])
+
+
+def _cut(raw: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[int, int, int, bytes]:
+    """Length, removed bytes, runs of them, and the bytes outside all spans."""
+    if starts is None:
+        return len(raw), 0, 0, raw
+    order = np.argsort(starts)
+    starts = starts[order]
+    reach = np.maximum.accumulate(ends[order])
+    # A run begins where a span starts behind all spans before it.
+    first = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    begin, stop = starts[first].tolist(), reach[np.append(first[1:], len(starts)) - 1].tolist()
+    kept = b"".join([raw[a:b] for a, b in zip([0, *stop], [*begin, len(raw)])])
+    return len(raw), len(raw) - len(kept), len(begin), kept
 
 
 def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
@@ -206,7 +259,7 @@ def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
     the start of the surroundings.
     """
     sizes = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_SORTED).alias("frequent"))
-    wanted = kinds.join(sizes, "anchor").groupBy("first.doc_id").agg(
+    wanted = kinds.join(sizes, "anchor").groupBy("first.doc_id", "first.version").agg(
         F.collect_list(F.struct("anchor", "context", "copies", "frequent", "first.start", "first.lead",
                                 "first.size")).alias("kinds"))
 
@@ -236,7 +289,7 @@ def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
             yield out.assign(start=np.concatenate([np.arange(n) for n in sizes]),
                              string=np.concatenate(found).view(np.int64))
 
-    texts = stored(docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(
+    texts = stored(docs.join(wanted, KEY).select("text", "kinds").mapInPandas(
         extract, "anchor long, context long, copies long, frequent boolean, lead long, around binary"), "repeats")
     result = "anchor long, context long, runs array<long>"
     sorted_ = texts.where("not frequent").groupBy("anchor").agg(

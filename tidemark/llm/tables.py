@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_run_folder
 
+# Frees the shuffle files of a query as soon as its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written: ContextVar[list[str] | None] = ContextVar("_written", default=None)
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -18,6 +27,43 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage: a lost executor costs only the tasks that read the
     table, and nothing that was random or order-dependent is computed twice.
     """
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_folder(df.sparkSession, purpose)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    if (paths := _written.get()) is not None:
+        paths.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what an operator returns, then delete all tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        paths: list[str] = []
+        outer = _written.set(paths)
+        spark = None
+        try:
+            result = operator(*args, **kwargs)
+            spark = result.sparkSession
+            kept = stored(result, operator.__name__)
+            result_path = paths.pop()
+        finally:
+            _written.reset(outer)
+            _delete(spark or SparkSession.active(), paths)
+        if (above := _written.get()) is not None:
+            above.append(result_path)
+        return kept
+
+    return run
+
+
+def _delete(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that `stored` has made."""
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
