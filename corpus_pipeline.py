@@ -1,7 +1,9 @@
 """Clean a corpus in stages: each takes what the one before has kept.
 
 A stage takes ``(spark, docs, root)`` and returns documents with the same
-columns; the last returns their tokens.  `run` stores each result as Parquet
+columns; the last returns their tokens.  Null and empty texts pass all stages and
+have no tokens.  Rows that repeat another row stay once, also when their whole group
+of copies is equal; empty tables give empty results.  `run` stores each result as Parquet
 and reads it back, so that a lost executor never costs more than one stage.
 """
 
@@ -13,39 +15,40 @@ from pyspark.sql import functions as F
 from tidemark.llm.byte_bpe import default_vocabulary, encode_texts
 from tidemark.llm.decontaminate import find_leaks
 from tidemark.llm.near_copies import near_copies
-from tidemark.llm.repeated_text import remove_repeats
+from tidemark.llm.repeated_text import without_repeats
 from tidemark.llm.tables import read_table, stored
 from tidemark.llm.toxicity import score_toxicity
 
 
+def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Rows of `docs` whose ``doc_id`` is not listed."""
+    return docs.join(doc_ids.select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the toxicity score rejects."""
     scored = score_toxicity(docs, read_table(spark, root, "labels"), F.lit(True))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scored.where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, and one row of each repeated row."""
+    copies = near_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    left = without(docs, copies.where("not kept"))
+    twice = stored(copies.where("kept and n > 1").select("doc_id"), "repeated-rows")
+    repeated = left.join(twice, "doc_id", "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    return without(left, twice).unionAll(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that occur elsewhere; drop documents of which nothing is left.
-
-    A cut can split a character; what is left of it becomes a replacement mark.
-    """
-    cut = (remove_repeats(docs).where("n_removed > 0")
-           .select("doc_id", "n_bytes", "n_removed", F.make_valid_utf8(F.col("kept").cast("string")).alias("kept")))
-    text = F.coalesce("kept", "text")
-    return (docs.join(cut, "doc_id", "left").where("n_removed is null or n_removed < n_bytes")
-            .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns))
+    """Cut passages that occur elsewhere; drop documents of which nothing is left."""
+    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(
+        *[f"`{c}`" for c in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold passages of benchmark items."""
-    leaks = find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, find_leaks(docs, read_table(spark, root, "benchmark")).distinct())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
