@@ -146,25 +146,29 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 @keeps_only_result
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """For each text that holds repeated strings, where they start and end: arrays ``starts`` and ``ends``.
+    """For each text that holds repeated strings, where they start and end: an array ``spans``.
 
-    `docs` has ``doc_id``, ``version`` and ``text``.  Spans may overlap.
+    `docs` has ``doc_id``, ``version`` and ``text``.  A span holds its start in the high 32
+    bits and its end in the low ones.  Spans may overlap.
     """
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for k in range(0, len(frame), 500):
-                rows = []
-                for doc, version, text in frame[[*KEY, "text"]].iloc[k:k + 500].itertuples(index=False, name=None):
+                some, parts, contexts = frame.iloc[k:k + 500], [], []
+                for text in some["text"]:
                     raw = text.encode()
                     at, h, before, after = anchors(raw)
-                    start = at - before
-                    rows.append(pd.DataFrame({
-                        "doc_id": doc, "version": version, "start": start, "lead": before, "size": before + after,
-                        "anchor": h.view(np.int64),
-                        "context": np.array([xxhash.xxh3_64_intdigest(raw[i:j], k) for i, j, k in zip(
-                            start.tolist(), (at + after).tolist(), before.tolist())], np.uint64).view(np.int64)}))
-                yield pd.concat(rows)
+                    start, end = at - before, at + after
+                    parts.append((start, before, end - start, h.view(np.int64)))
+                    contexts += [xxhash.xxh3_64_intdigest(raw[i:j], lead)
+                                 for i, j, lead in zip(start.tolist(), end.tolist(), before.tolist())]
+                sizes = [len(part[0]) for part in parts]
+                start, lead, size, anchor = map(np.concatenate, zip(*parts))
+                yield pd.DataFrame({
+                    "doc_id": some["doc_id"].to_numpy().repeat(sizes), "version": some["version"].to_numpy().repeat(sizes),
+                    "start": start, "lead": lead, "size": size, "anchor": anchor,
+                    "context": np.array(contexts, np.uint64).view(np.int64)})
 
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long"
     found = stored(docs.select(*KEY, "text").where(F.octet_length("text") >= SPAN).mapInPandas(
@@ -172,19 +176,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     again = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("x"),
                                          F.max("context").alias("y"))
              .where("n > 1").select("anchor", F.expr("x <> y").alias("mixed")))
-    marked = stored(found.join(again, "anchor"), "repeats")
+    # Each anchor is listed once in `again`, so hashing that side saves sorting all anchors.
+    marked = stored(found.join(again.hint("shuffle_hash"), "anchor"), "repeats")
     kinds = stored(marked.where("mixed").groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct(*KEY, "start", "lead", "size")).alias("first")), "repeats")
     runs = stored(_told_apart(kinds, docs), "repeats")
 
-    whole = marked.where("not mixed").select(*KEY, F.col("start").alias("a"), (F.col("start") + F.col("size")).alias("b"))
+    # Start and end of a span in one number, so that sorting orders them.
+    span = lambda a, b: F.shiftleft((F.col("start") + a).cast("long"), 32).bitwiseOR((F.col("start") + b).cast("long"))
+    whole = marked.where("not mixed").select(*KEY, span(F.lit(0), F.col("size")).alias("span"))
     # Runs are flat pairs: first and last start of repeated strings in the surroundings.
     partly = marked.where("mixed").join(runs, ["anchor", "context"]).select(*KEY, "start", F.inline(F.expr(
         "transform(sequence(0, size(runs) - 2, 2), i -> struct(runs[i] as low, runs[i + 1] as high))"))).select(
-        *KEY, (F.col("start") + F.col("low")).cast("int").alias("a"),
-        (F.col("start") + F.col("high") + SPAN).cast("int").alias("b"))
-    return whole.unionAll(partly).groupBy(*KEY).agg(F.collect_list("a").alias("starts"), F.collect_list("b").alias("ends"))
+        *KEY, span(F.col("low"), F.col("high") + SPAN).alias("span"))
+    return whole.unionAll(partly).groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -200,13 +206,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [_cut((text or "").encode(), starts, ends)
-                    for text, starts, ends in zip(frame["text"], frame["starts"], frame["ends"])]
+            rows = [_cut((text or "").encode(), spans) for text, spans in zip(frame["text"], frame["spans"])]
             yield pd.DataFrame({"doc_id": frame["doc_id"]}).assign(
                 **{name: [row[i] for row in rows] for i, name in enumerate(("n_bytes", "n_removed", "n_spans", "kept"))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "starts", "ends").mapInPandas(
+    return keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "spans").mapInPandas(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
@@ -223,28 +228,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i in np.flatnonzero(batch.column("starts").is_valid().to_numpy(zero_copy_only=False)).tolist():
-                starts, ends = (batch.column(c)[i].values.to_numpy() for c in ("starts", "ends"))
-                texts[i] = _cut(texts[i].encode(), starts, ends)[3].decode(errors="replace") or None
+            for i in np.flatnonzero(batch.column("spans").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                texts[i] = _cut(texts[i].encode(), batch.column("spans")[i].values.to_numpy())[3].decode(errors="replace") or None
             left = pa.array(texts, pa.string())
             whole = pa.RecordBatch.from_arrays([batch.column("doc_id"), left, batch.column("others")],
                                                names=["doc_id", "text", "others"])
-            yield whole.filter(pc.or_(left.is_valid(), batch.column("starts").is_null()))
+            yield whole.filter(pc.or_(left.is_valid(), batch.column("spans").is_null()))
 
-    joined = keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "others", "starts", "ends")
+    joined = keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "others", "spans")
     schema = StructType([f for f in joined.schema if f.name in ("doc_id", "text", "others")])
     places = {c: F.col("others")[f"_{i}"] for i, c in enumerate(others)}
     return joined.mapInArrow(cut, schema).select(*[places[c].alias(c) if c in places else F.col(c)
                                                    for c in docs.columns])
 
 
-def _cut(raw: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[int, int, int, bytes]:
+def _cut(raw: bytes, spans: np.ndarray | None) -> tuple[int, int, int, bytes]:
     """Length, removed bytes, runs of them, and the bytes outside all spans."""
-    if starts is None:
+    if spans is None:
         return len(raw), 0, 0, raw
-    order = np.argsort(starts)
-    starts = starts[order]
-    reach = np.maximum.accumulate(ends[order])
+    spans = np.sort(spans)
+    starts, reach = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
     # A run begins where a span starts behind all spans before it.
     first = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
     begin, stop = starts[first].tolist(), reach[np.append(first[1:], len(starts)) - 1].tolist()
