@@ -126,11 +126,11 @@ def repeated_strings(texts: list[bytes], leads: list[int], copies: list[int]) ->
     return out
 
 
-def _runs(starts: list[int]) -> list[int]:
-    """Starts of strings as flat pairs: first start and last start of each run."""
+def _spans(starts: list[int]) -> list[int]:
+    """What strings with these starts cover: start and end of each stretch in one number."""
     found = np.array(sorted(starts), np.int64)
     cut = np.flatnonzero(np.diff(found) > 1)
-    return np.stack([found[np.concatenate([[0], cut + 1])], found[np.concatenate([cut, [-1]])]], 1).ravel().tolist()
+    return (found[np.concatenate([[0], cut + 1])] << 32 | found[np.concatenate([cut, [-1]])] + SPAN).tolist()
 
 
 KEY = ["doc_id", "version"]
@@ -183,13 +183,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.min(F.struct(*KEY, "start", "lead", "size")).alias("first")), "repeats")
     runs = stored(_told_apart(kinds, docs), "repeats")
 
-    # Start and end of a span in one number, so that sorting orders them.
-    span = lambda a, b: F.shiftleft((F.col("start") + a).cast("long"), 32).bitwiseOR((F.col("start") + b).cast("long"))
-    whole = marked.where("not mixed").select(*KEY, span(F.lit(0), F.col("size")).alias("span"))
-    # Runs are flat pairs: first and last start of repeated strings in the surroundings.
-    partly = marked.where("mixed").join(runs, ["anchor", "context"]).select(*KEY, "start", F.inline(F.expr(
-        "transform(sequence(0, size(runs) - 2, 2), i -> struct(runs[i] as low, runs[i + 1] as high))"))).select(
-        *KEY, span(F.col("low"), F.col("high") + SPAN).alias("span"))
+    # A span has its start in the high half of a number and its end in the low one: this moves both.
+    moved = F.col("start").cast("long") * ((1 << 32) + 1)
+    whole = marked.where("not mixed").select(*KEY, (moved + F.col("size")).alias("span"))
+    partly = marked.where("mixed").join(runs, ["anchor", "context"]).select(
+        *KEY, moved.alias("moved"), F.explode("runs").alias("run")).select(*KEY, (F.col("moved") + F.col("run")).alias("span"))
     return whole.unionAll(partly).groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
 
 
@@ -258,7 +256,7 @@ def _cut(raw: bytes, spans: np.ndarray | None) -> tuple[int, int, int, bytes]:
 def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
     """For anchors with several surroundings, the repeated strings in each.
 
-    Returns ``anchor``, ``context`` and ``runs`` of string starts, counted from
+    Returns ``anchor``, ``context`` and ``runs``, the spans that they cover, counted from
     the start of the surroundings.
     """
     sizes = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > MOST_SORTED).alias("frequent"))
@@ -278,7 +276,7 @@ def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
             rows = []
             for anchor, found in zip(frame["anchor"], frame["found"]):
                 starts = repeated_strings(*([x[name] for x in found] for name in ("around", "lead", "copies")))
-                rows += [(anchor, x["context"], _runs(s)) for x, s in zip(found, starts) if s]
+                rows += [(anchor, x["context"], _spans(s)) for x, s in zip(found, starts) if s]
             yield pd.DataFrame(rows, columns=["anchor", "context", "runs"])
 
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -303,7 +301,7 @@ def _told_apart(kinds: DataFrame, docs: DataFrame) -> DataFrame:
         strings, "anchor long, context long, copies long, start long, string long")
     twice = listed.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
     counted = (listed.join(twice, "string").groupBy("anchor", "context")
-               .agg(F.flatten(F.collect_list(F.array("start", "start"))).alias("runs")))
+               .agg(F.collect_list(F.col("start") * ((1 << 32) + 1) + SPAN).alias("runs")))
     return sorted_.unionAll(counted)
 
 
