@@ -224,14 +224,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(others)]).alias("others")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i in np.flatnonzero(batch.column("spans").is_valid().to_numpy(zero_copy_only=False)).tolist():
-                texts[i] = _cut(texts[i].encode(), batch.column("spans")[i].values.to_numpy())[3].decode(errors="replace") or None
-            left = pa.array(texts, pa.string())
-            whole = pa.RecordBatch.from_arrays([batch.column("doc_id"), left, batch.column("others")],
-                                               names=["doc_id", "text", "others"])
-            yield whole.filter(pc.or_(left.is_valid(), batch.column("spans").is_null()))
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 500):
+                batch = whole.slice(begin, 500)
+                texts, spans = batch.column("text").to_pylist(), batch.column("spans")
+                for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                    texts[i] = _cut(texts[i].encode(), spans[i].values.to_numpy())[3].decode(errors="replace") or None
+                left = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), left, batch.column("others")], names=["doc_id", "text", "others"]).filter(
+                    pc.or_(left.is_valid(), spans.is_null()))
 
     joined = keyed.join(repeated_spans(keyed), KEY, "left").select("doc_id", "text", "others", "spans")
     schema = StructType([f for f in joined.schema if f.name in ("doc_id", "text", "others")])
