@@ -21,8 +21,12 @@ from tidemark.llm.toxicity import score_toxicity
 
 
 def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """Rows of `docs` whose ``doc_id`` is not listed."""
-    return docs.join(doc_ids.select("doc_id"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """Rows of `docs` whose ``doc_id`` is not listed.
+
+    The list is stored first: Spark then knows its size, and shuffles the texts only
+    where the list is too large to broadcast.
+    """
+    return docs.join(stored(doc_ids.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     left = without(docs, copies.where("not kept"))
     twice = stored(copies.where("kept and n > 1").select("doc_id"), "repeated-rows")
     repeated = left.join(twice, "doc_id", "left_semi").select(*[f"`{c}`" for c in docs.columns])
-    return without(left, twice).unionAll(repeated.dropDuplicates(["doc_id", "text"]))
+    once = left.join(twice, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    return once.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
