@@ -35,7 +35,7 @@ FREQUENT_WORDS = 500_000
 # Words of up to so many bytes are merged together, longer ones by themselves.
 SHORT_BYTES = 32
 # Strings that a worker remembers, and words that it counts before passing them on.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 60
+REMEMBERED, REMEMBERED_CHARS = 400_000, 60
 _POSITION = (1 << 32) - 1
 _NEVER = (1 << 63) - 1
 
@@ -196,7 +196,8 @@ class WordEncoder:
         parts = [list(self.split.pieces(text)) for text in texts]
         pieces = set().union(*(some for text in parts for special, some in text if not special))
         if len(self.known) + len(pieces) > REMEMBERED:
-            self.known = {}
+            # Pieces of this batch stay: the frequent ones are among them.
+            self.known = {p: self.known[p] for p in pieces & self.known.keys()}
         self.known |= self.learn(pieces - self.known.keys())
         find = self.known.__getitem__
         out = [b"".join([self.vocabulary.special[some[0]] if special else b"".join(map(find, some))
