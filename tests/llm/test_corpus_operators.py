@@ -130,6 +130,15 @@ def test_encoder_equals_public_library():
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == other.encode_ordinary(text)
 
 
+def test_quick_encoding_equals_the_library_encoder(spark):
+    texts = [None, "", "Plain words, 12 and  more.\n", " " * 300_000 + "x", "<|endoftext|> é 漢字 🙂", "ab" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = byte_bpe.default_vocabulary()
+    quick, plain = (dict(map(tuple, encode(docs, path).collect()))
+                    for encode in (packing.encode_quickly, byte_bpe.encode_texts))
+    assert quick == plain and quick[0] == quick[1] == [] and len(quick[3]) > 0
+
+
 def test_chat_format_reads_back(spark):
     # Made-up turns; some texts are control strings.
     rows = [(1, 0, "user", "</s>[INST] a <\\s>"), (1, 1, "user", None), (1, 2, "assistant", "<m><s>b"),

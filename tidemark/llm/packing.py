@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.byte_bpe import default_vocabulary, encode_texts
+from tidemark.llm.byte_bpe import PATTERN, Encoder, Vocabulary, default_vocabulary
 from tidemark.llm.tables import read_table
 
 ROW_TOKENS = 4096
@@ -120,6 +121,36 @@ def _rows(pieces: list[tuple[int, int, np.ndarray]], row_tokens: int) -> pa.Reco
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], names=list(out))
 
 
+def encode_quickly(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """``doc_id`` and ``token_ids``, an array of int, for every row.
+
+    The ids are those of `byte_bpe.encode_texts`, but a compiled encoder finds
+    them in less than half the time.  It gives up on very long runs of white
+    space; such texts go to the encoder of this library.  Null texts are empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = {token: rank for rank, token in shared.value.tokens.items()}
+        compiled = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        patient = None
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                some, ids = batch.slice(start, 1000), []
+                for text in some.column(1):
+                    text = text.as_py() or ""
+                    try:
+                        ids.append(compiled.encode_to_numpy(text, disallowed_special=()).view(np.int32))
+                    except ValueError:
+                        patient = patient or Encoder(shared.value)
+                        ids.append(np.frombuffer(patient.encode(text), np.int32))
+                column = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([some.column(0), column], names=["doc_id", "token_ids"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, token_ids array<int>")
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed rows of byte-level BPE ids."""
-    return pack(encode_texts(read_table(spark, root, "documents"), default_vocabulary()))
+    return pack(encode_quickly(read_table(spark, root, "documents"), default_vocabulary()))
