@@ -612,6 +612,12 @@ def fetch_evidence(spark: SparkSession, root: str) -> DataFrame:
     return union_all(parts)
 
 
+def flagged_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Flawed records by how many generated answers cite them."""
+    return citations_ops.flagged_evidence(spark.read.parquet(table_path(root, "record_citations")),
+                                          stored_log(spark, root))
+
+
 def _recognised_delays(spark: SparkSession, root: str) -> DataFrame:
     clean = current_bundle(spark, root).read("clean", "delays_downtime")
     return clean.where(F.col("_Equipment_Name_known")).select(
