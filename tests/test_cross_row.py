@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.dedupe import split_duplicates
+from tidemark.operators.dedupe import mark_duplicates, split_duplicates
 from tidemark.operators.flags import attach_flags
 from tidemark.operators.identity import attach_modal_key, recover_missing_keys
 from tidemark.operators.sequence import previous_in_order
@@ -29,6 +29,20 @@ def test_dedupe_survives_repartition(spark):
     assert len(a) == 14
 
 
+def test_marking_copies_groups_no_whole_rows(spark, capsys):
+    df = spark.createDataFrame([("a", "x", 1), ("a", "x", 2)], "id string, v string, row_no bigint")
+    marked = mark_duplicates(df, ["id", "v"]).select("row_no", "kept")
+    marked.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+    assert sorted(map(tuple, marked.collect())) == [(1, True), (2, False)]
+
+
+def test_rows_a_microsecond_apart_are_no_copies(spark):
+    df = spark.sql("SELECT timestamp'2025-01-01 00:00:00.000001' AS t, 1L AS row_no "
+                   "UNION ALL SELECT timestamp'2025-01-01 00:00:00.000002', 2L")
+    assert split_duplicates(df, ["t"])[1].count() == 2
+
+
 def _prev(spark, rows, parts=None):
     df = spark.createDataFrame(rows, "e string, id string, ts int, row_no bigint")
     eligible = df.where(F.col("ts").isNotNull())
