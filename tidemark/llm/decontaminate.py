@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ COPIED, REWORDED = 0.8, 0.5
 WIDTHS = np.array([k << i for i in range(24) for k in (4, 6)])  # of windows, in words
 PIECE = 256  # words of a document that are compared at a time, at least
 HELD_AT_ONCE = 1 << 21  # pairs of a word and an item that are looked at together
-# Documents, on average, from whose passages the latent space is learned. All documents are searched.
-FITTED_DOCS = 20_000
+MIXTURES = 256  # random sums of passages from which the latent space is learned
+MIXED_AT_ONCE = 100  # documents
 ITEMS_AT_ONCE = 20_000
 PARTS = 64  # of the term matrix, and of the tasks whose sums are added first
 
@@ -44,79 +45,59 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def passages(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each passage, the sum of its words' rows."""
-    steps = np.add.reduceat(rows[ids], np.arange(0, len(ids), STEP))
-    return steps[:-1] + steps[1:] if len(steps) > 1 else steps
-
-
-def _frequencies(docs: DataFrame) -> np.ndarray:
-    """The weight of each term: the logarithm of how rare it is."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(TERMS, np.int64)
-        for frame in frames:
-            for start in range(0, len(frame), 100):
-                found = [terms(words_of(text)) for text in frame["text"].iloc[start:start + 100]]
-                total += np.bincount(np.concatenate(found), minlength=TERMS)
-        yield pd.DataFrame({"term": np.arange(TERMS), "n": total})
-
-    rows = docs.select("text").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n")).collect()
-    n = np.zeros(TERMS)
-    for term, count_ in rows:
-        n[term] = count_
-    return np.log((n.sum() + 1) / (n + 1)).astype(np.float32)
-
-
 def latent_space(docs: DataFrame) -> np.ndarray:
     """A row for each term: its direction in the latent space.
 
     All rows have one length.  Otherwise a few rare words would decide where a short
     item lies, and it would be lost where just these are replaced.
 
-    With A the passages' TF-IDF matrix and R a random one, a single pass over the
-    texts adds up A'(AR), from which the leading right singular vectors follow.
-    The sums have a fixed size, whatever the corpus.  Terms are weighted by all
-    documents; A has the passages of a random sample of FITTED_DOCS of them.
+    With C the term counts of all passages and S a random matrix that adds or subtracts
+    each passage to one of MIXTURES rows, a single pass over all texts adds up SC.
+    Weighted by how rare each term is, its leading right singular vectors span nearly
+    the same space as those of the passages' TF-IDF matrix.  The sums have a fixed
+    size, whatever the corpus.
     """
-    weight = _frequencies(docs)
-    fitted = docs.select("text").sample(min(1.0, FITTED_DOCS / max(1, docs.count())), seed=5)
-    random = np.random.default_rng(5).standard_normal((TERMS, TOPICS)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(weight[:, None] * random)
 
-    def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((TERMS, TOPICS), np.float32)
+    def mix(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, n = np.zeros(MIXTURES * TERMS, np.float32), np.zeros(TERMS, np.int64)
+        random = np.random.default_rng(TaskContext.get().partitionId())  # a repeated task draws the same
         for frame in frames:
-            for text in frame["text"]:
-                if words := words_of(text):
-                    ids = terms(words)
-                    found = passages(ids, shared.value)
+            for start in range(0, len(frame), MIXED_AT_ONCE):
+                found = [terms(x) for text in frame["text"].iloc[start:start + MIXED_AT_ONCE] if (x := words_of(text))]
+                for ids in found:
+                    steps = -(-len(ids) // STEP)
+                    drawn = random.integers(0, 2 * MIXTURES, max(1, steps - 1))
+                    row, sign = drawn >> 1, (drawn & 1) * 2 - 1
                     # A word counts in both passages that hold it.
-                    edge = np.zeros((1, TOPICS), np.float32)
-                    both = (np.concatenate([edge, found]) + np.concatenate([found, edge])
-                            if len(ids) > STEP else found)
-                    order = np.argsort(ids, kind="stable")
-                    first = np.flatnonzero(np.diff(ids[order], prepend=-1))
-                    total[ids[order][first]] += np.add.reduceat(both[order // STEP], first)
-        salt = int(np.abs(total[0]).sum() * 1e3) % PARTS
-        for part, rows in enumerate(np.split(total, PARTS)):
-            yield pd.DataFrame({"part": [part], "salt": [salt], "sums": [rows.tobytes()]})
+                    step = np.arange(len(ids)) // STEP
+                    for passage in (step, step - 1) if steps > 2 else (np.zeros_like(step),):
+                        inside = (passage >= 0) & (passage < len(drawn))
+                        at = passage[inside]
+                        np.add.at(total, row[at] * TERMS + ids[inside], sign[at].astype(np.float32))
+                if found:
+                    n += np.bincount(np.concatenate(found), minlength=TERMS)
+        salt = int(n.sum()) % PARTS
+        for part, (rows, count) in enumerate(zip(np.split(total, PARTS), np.split(n, PARTS))):
+            yield pd.DataFrame({"part": [part], "salt": [salt], "sums": [rows.tobytes()], "n": [count.tobytes()]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        sums = reduce(np.add, (np.frombuffer(x, np.float32) for x in frame["sums"]))
-        return frame.iloc[:1].assign(sums=[sums.tobytes()])
+        sums, n = (reduce(np.add, (np.frombuffer(x, kind) for x in frame[column]))
+                   for column, kind in (("sums", np.float32), ("n", np.int64)))
+        return frame.iloc[:1].assign(sums=[sums.tobytes()], n=[n.tobytes()])
 
-    schema = "part int, salt int, sums binary"
-    parts = (fitted.mapInPandas(multiply, schema)
+    schema = "part int, salt int, sums binary, n binary"
+    parts = (docs.select("text").mapInPandas(mix, schema)
              .groupBy("part", "salt").applyInPandas(add, schema).groupBy("part").applyInPandas(add, schema))
-    sums = np.concatenate([np.frombuffer(row["sums"], np.float32) for row in parts.orderBy("part").collect()])
-    sums = sums.reshape(TERMS, TOPICS).astype(float) * weight[:, None]
-    basis, _ = np.linalg.qr(sums)
-    core = (basis.T @ sums) @ np.linalg.pinv(basis.T @ random)
-    squares, vectors = np.linalg.eigh((core + core.T) / 2)
-    # Divided by singular values, or the most common words would make all passages alike.
-    scale = np.sqrt(np.maximum(squares, max(squares.max(), 1e-9) * 1e-6))
-    return _unit(basis @ vectors / scale).astype(np.float32)
+    rows = parts.orderBy("part").collect()
+    if not rows:
+        return np.zeros((TERMS, TOPICS), np.float32)
+    n = np.concatenate([np.frombuffer(row["n"], np.int64) for row in rows])
+    sums = np.concatenate([np.frombuffer(row["sums"], np.float32) for row in rows]).reshape(MIXTURES, TERMS)
+    weight = np.log((n.sum() + 1) / (n + 1))
+    vectors, scale, _ = np.linalg.svd((sums * weight).T, full_matrices=False)
+    # Not scaled by singular values, or the most common words would make all passages alike.
+    useful = scale[:TOPICS] > max(scale[0], 1e-9) * 1e-3
+    return _unit(vectors[:, :TOPICS] * useful / np.maximum(scale[:TOPICS], 1e-9)).astype(np.float32)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
