@@ -1,9 +1,11 @@
 """Reports read the stored bundle as it is."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from conftest import data_dir
 from tidemark.plans import jobs, lineage, mining
+from tidemark.plans.run import MineAudit
 from tidemark.sources.bundle import AuditBundle, BundleWriter, latest_run, new_run_id
 
 
@@ -48,3 +50,10 @@ def test_version_follows_the_code_of_the_rules(monkeypatch):
     assert mining.rules_version() == before
     monkeypatch.setattr(mining, "RULE_MODULES", mining.RULE_MODULES[1:])
     assert mining.rules_version() != before
+
+
+def test_writing_a_bundle_keeps_no_copies_of_whole_logs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrame, "persist", None)
+    run = MineAudit(spark, data_dir("sf0.001"), ["delays_downtime"])
+    bundle = AuditBundle(spark, lineage.write_audit_bundle(run, str(tmp_path)))
+    assert bundle.read("clean", "delays_downtime").count() == run.split("delays_downtime")[1].count() > 0
