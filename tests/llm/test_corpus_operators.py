@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -104,6 +105,22 @@ def test_search_equals_scoring_every_document(docs):
                 if r["query_id"] == q] == expected
 
 
+def test_search_leaves_blocks_unread_that_cannot_reach_the_best():
+    """Word 5 is in all documents and word 9 in ten of the first shard; two queries ask for both together."""
+    both = SimpleNamespace(docs=np.arange(256), lengths=np.full(256, 20), terms=np.array([5, 9]), starts=np.array([0, 256, 266]),
+                           owners=np.append(np.arange(256), np.arange(100, 110)), times=np.ones(266, np.int64))
+    one = SimpleNamespace(docs=np.arange(256, 512), lengths=np.full(256, 20), terms=np.array([5]), starts=np.array([0, 256]),
+                          owners=np.arange(256), times=np.ones(256, np.int64))
+    columns = {"ids": [7, 8], "terms": [5, 9], "starts": [0, 2, 4], "owners": [0, 1, 0, 1]}
+    queries = text_search.Queries({c: np.array(x, np.int64).tobytes() for c, x in columns.items()}
+                                  | {"weights": np.array([0.1, 4.0]).tobytes()})
+    best, shards = [[], []], [text_search.Shard(row, 20.0) for row in (both, one)]
+    for shard in shards:
+        shard.search(queries, 10, best)
+    assert best == [[(pytest.approx(4.1), doc) for doc in range(100, 110)]] * 2
+    assert [shard.blocks_read for shard in shards] == [8, 0]
+
+
 def test_tokens_decode_to_the_text_and_pack_without_loss(docs):
     path = byte_bpe.default_vocabulary()
     encoded = byte_bpe.encode_texts(docs, path)
