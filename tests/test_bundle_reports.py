@@ -1,12 +1,14 @@
 """Reports read the stored bundle as it is."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from conftest import data_dir
 from tidemark.plans import jobs, lineage, mining
 from tidemark.plans.run import MineAudit
-from tidemark.sources.bundle import AuditBundle, BundleWriter, latest_run, new_run_id
+from tidemark.sources.bundle import OUTPUTS, AuditBundle, BundleWriter, latest_run, new_run_id
 
 
 @pytest.fixture
@@ -57,3 +59,11 @@ def test_writing_a_bundle_keeps_no_copies_of_whole_logs(spark, tmp_path, monkeyp
     run = MineAudit(spark, data_dir("sf0.001"), ["delays_downtime"])
     bundle = AuditBundle(spark, lineage.write_audit_bundle(run, str(tmp_path)))
     assert bundle.read("clean", "delays_downtime").count() == run.split("delays_downtime")[1].count() > 0
+
+
+def test_a_bundle_holds_only_its_own_tables_and_compresses_them(spark, tmp_path):
+    run = MineAudit(spark, data_dir("sf0.001"), ["training_records"])
+    folder = Path(lineage.write_audit_bundle(run, str(tmp_path)))
+    files = [path.relative_to(folder) for path in folder.rglob("*.parquet")]
+    assert {f.parts[0] for f in files} == {"raw", "clean", *OUTPUTS}
+    assert all(f.name.endswith(".zstd.parquet") for f in files)
