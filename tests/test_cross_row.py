@@ -94,3 +94,21 @@ def test_modal_key(spark):
     out = attach_modal_key(df, "key", "name", "m").collect()
     fired = sorted(r.row_no for r in out if r.m_conflict)
     assert fired == [1, 5, 6]
+
+
+def _shuffles(df, capsys):
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+def test_looking_up_copies_and_names_leaves_rows_in_place(spark, capsys, tmp_path):
+    rows = [(i // 2, f"name {i % 5}", f"E{i % 5}" if i % 3 else None, i + 1) for i in range(40)]
+    spark.createDataFrame(rows, "id int, name string, key string, row_no bigint").write.parquet(f"{tmp_path}/t")
+    df = spark.read.parquet(f"{tmp_path}/t")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with large logs, sizes guessed from the plan are beyond the threshold.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        assert _shuffles(split_duplicates(df, ["id"])[1], capsys) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
