@@ -110,5 +110,7 @@ def test_looking_up_copies_and_names_leaves_rows_in_place(spark, capsys, tmp_pat
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     try:
         assert _shuffles(split_duplicates(df, ["id"])[1], capsys) == 0
+        assert _shuffles(recover_missing_keys(df, "key", "name", "found"), capsys) == 0
+        assert _shuffles(attach_modal_key(df, "key", "name", "usual"), capsys) == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
