@@ -114,3 +114,9 @@ def test_looking_up_copies_and_names_leaves_rows_in_place(spark, capsys, tmp_pat
         assert _shuffles(attach_modal_key(df, "key", "name", "usual"), capsys) == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_wanted_rows_get_their_predecessor(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, 3), ("a", 3, 4), ("b", 4, 1)], "e string, row_no long, ts int")
+    late = previous_in_order(spark, df, "e", ["row_no"], ["ts"], key="row_no", wanted=F.col("ts") < F.col("_prev_ts"))
+    assert [tuple(r) for r in late.collect()] == [(2, 5)]
