@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import mark_duplicates, split_duplicates
-from tidemark.operators.flags import attach_flags
+from tidemark.operators.flags import attach_flags, attach_flags_in_place
 from tidemark.operators.identity import attach_modal_key, recover_missing_keys
 from tidemark.operators.sequence import previous_in_order
 
@@ -120,3 +120,15 @@ def test_only_wanted_rows_get_their_predecessor(spark):
     df = spark.createDataFrame([("a", 1, 5), ("a", 2, 3), ("a", 3, 4), ("b", 4, 1)], "e string, row_no long, ts int")
     late = previous_in_order(spark, df, "e", ["row_no"], ["ts"], key="row_no", wanted=F.col("ts") < F.col("_prev_ts"))
     assert [tuple(r) for r in late.collect()] == [(2, 5)]
+
+
+def test_flags_attached_in_place_equal_joined_flags(spark, capsys):
+    df = spark.createDataFrame([(f"R{i % 90}" if i % 10 else None, i) for i in range(300)], "id string, row_no long")
+    log = df.where("row_no % 17 = 3").select(F.col("id").alias("Record_ID"), F.lit(0).alias("rule_ord"), "row_no",
+                                             F.lit(0).alias("sub"), F.lit("X").alias("Code"))
+    order = lambda rows: sorted((r.row_no, r.id, r.Exception_Flags) for r in rows.collect())
+    placed = attach_flags_in_place(df, "id", log)
+    assert order(placed) == order(attach_flags(df, "id", log))
+    # Rows without flags bypass the shuffle: they come through a branch of their own.
+    placed.explain()
+    assert "Union" in capsys.readouterr().out
