@@ -232,3 +232,18 @@ def test_toxicity_flags_insults_and_leaves_clean_texts(spark):
         F.sum(F.expr("int(predicted = 1 and toxic = 0)")).alias("wrong"),
         F.sum(F.expr("int(predicted = 1 and toxic = 1)")).alias("right"), F.sum("toxic").alias("toxic")).first()
     assert row["right"] > 0.7 * row["toxic"] and row["wrong"] < 0.05 * row["toxic"]
+
+
+def test_search_hands_shards_to_python_one_by_one(spark, monkeypatch):
+    sizes, setting = {}, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def watched(df, purpose, stored=text_search.stored):
+        sizes[tuple(df.columns)] = spark.conf.get(setting)
+        return stored(df, purpose)
+
+    monkeypatch.setattr(text_search, "stored", watched)
+    before = spark.conf.get(setting)
+    docs = spark.createDataFrame([(1, "red ore"), (2, "red rock")], "doc_id long, text string")
+    found = text_search.search(docs, docs.select(F.col("doc_id").alias("query_id"), "text"), k=1)
+    assert sorted((r.query_id, r.doc_id) for r in found.collect()) == [(1, 1), (2, 2)]
+    assert sizes["query_id", "doc_id", "score"] == "1" and spark.conf.get(setting) == before
