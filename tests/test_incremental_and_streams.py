@@ -14,7 +14,7 @@ from tidemark.plans.mining import MASTER_TABLE, SPECS
 from tidemark.plans.run import MineAudit
 from tidemark.plans.lineage import write_audit_bundle
 from tidemark.operators.reviews import REVIEW_FIELDS, REVIEW_KEY, latest_reviews
-from tidemark.streaming.jobs import ORPHAN_SCHEMA, dedupe_stream, delay_stream, orphan_stream, review_stream
+from tidemark.streaming.jobs import ORPHAN_SCHEMA, dedupe_stream, delay_stream, orphan_stream, review_stream, stream_review_state
 
 LOG = ["Sheet", "Record_ID", "row_no", "rule", "Code", "Issue", "Detail"]
 
@@ -137,6 +137,22 @@ def test_streamed_review_state_equals_latest_reviews(spark, staged):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_streamed_review_state_has_one_row_for_a_key_with_nulls(spark, tmp_path):
+    # Made-up reviews of issues without a record ID; the later review arrives first.
+    schema = ("review_id bigint, dataset string, Sheet string, Record_ID string, rule string, review_seq bigint, "
+              "Status string, Reviewer string, Note string, reviewed_at timestamp_ntz")
+    row = lambda n, record: (n, "mine", "Delays", record, "R05", n, "Open", None, None, None)
+    files = []
+    for i, rows in enumerate(([row(2, None), row(3, "D1")], [row(1, None), row(4, "D1"), row(5, "D2")])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        files += [str(f) for f in (tmp_path / f"part{i}").glob("*.parquet")]
+    root, folder = str(tmp_path / "in"), str(tmp_path / "out")
+    for upto in (1, 2):
+        place(files, f"{root}/exception_reviews.parquet", upto)
+        state = stream_review_state(spark, root, folder)
+    assert sorted(r.review_id for r in state.collect()) == [2, 4, 5]
+
+
 def test_streamed_orphans_are_reported_once_across_restarts(spark, tmp_path):
     # Made-up reviews: copies arrive in both files, keys differ from the log by case or space.
     log = spark.createDataFrame([("Delays", "D1", "R05"), ("Delays", "D2", "R06")], "Sheet string, Record_ID string, rule string")
