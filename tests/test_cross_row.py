@@ -1,11 +1,14 @@
 """Cross-row operators: dedupe, sequence, key recovery, modal identity."""
 
+import glob
+
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedupe import mark_duplicates, split_duplicates
 from tidemark.operators.flags import attach_flags, attach_flags_in_place
 from tidemark.operators.identity import attach_modal_key, recover_missing_keys
 from tidemark.operators.sequence import previous_in_order
+from tidemark.session import scratch_root
 
 
 def test_three_copies_with_a_null(spark):
@@ -122,6 +125,14 @@ def test_only_wanted_rows_get_their_predecessor(spark):
     assert [tuple(r) for r in late.collect()] == [(2, 5)]
 
 
+def test_a_predecessor_search_leaves_no_copy_of_the_log(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 2, 3)], "e string, row_no long, ts int")
+    tables = lambda: set(glob.glob(f"{scratch_root(spark)}/sequence/*"))
+    before = tables()
+    late = previous_in_order(spark, df, "e", ["row_no"], ["ts"], key="row_no", wanted=F.col("ts") < F.col("_prev_ts"))
+    assert tables() == before and late.count() == 1
+
+
 def test_flags_attached_in_place_equal_joined_flags(spark, capsys):
     df = spark.createDataFrame([(f"R{i % 90}" if i % 10 else None, i) for i in range(300)], "id string, row_no long")
     log = df.where("row_no % 17 = 3").select(F.col("id").alias("Record_ID"), F.lit(0).alias("rule_ord"), "row_no",
